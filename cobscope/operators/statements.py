@@ -44,14 +44,18 @@ def _arithmetic_struct(verb: str, connectives: list[str]):
     )
 
 
-def arithmetic_statements(lines: DataFrame) -> DataFrame:
-    """``source_id, line_no, verb, operands, giving`` for ADD/SUBTRACT/MULTIPLY/DIVIDE/COMPUTE."""
-    proc = _procedure(lines)
-    hits = F.filter(
+def arithmetic_hits():
+    """Array of ``(verb, operands, giving)`` for every arithmetic verb on the line."""
+    return F.filter(
         F.array(*[_arithmetic_struct(v, c) for v, c in P.ARITHMETIC_VERBS.items()]),
         lambda s: s.isNotNull(),
     )
-    return proc.select("source_id", "line_no", F.inline(hits))
+
+
+def arithmetic_statements(lines: DataFrame) -> DataFrame:
+    """``source_id, line_no, verb, operands, giving`` for ADD/SUBTRACT/MULTIPLY/DIVIDE/COMPUTE."""
+    proc = _procedure(lines)
+    return proc.select("source_id", "line_no", F.inline(arithmetic_hits()))
 
 
 def _io_struct(verb: str):
@@ -69,29 +73,38 @@ def _io_struct(verb: str):
     )
 
 
+def io_hits():
+    """Array of ``(verb, operands, into_target)`` for every I/O verb on the line."""
+    return F.filter(F.array(*[_io_struct(v) for v in P.IO_VERBS]), lambda s: s.isNotNull())
+
+
 def io_statements(lines: DataFrame) -> DataFrame:
     """``source_id, line_no, verb, operands, into_target, in_exec`` for the I/O verbs."""
     proc = _procedure(lines, annotated=True)
-    hits = F.filter(F.array(*[_io_struct(v) for v in P.IO_VERBS]), lambda s: s.isNotNull())
     return proc.select(
         "source_id",
         "line_no",
-        F.inline(hits),
+        F.inline(io_hits()),
         F.col("exec_block").isNotNull().alias("in_exec"),
     ).select("source_id", "line_no", "verb", "operands", "into_target", "in_exec")
 
 
-def perform_targets(lines: DataFrame) -> DataFrame:
-    """``source_id, line_no, target, thru`` for each PERFORM of a named paragraph."""
+def perform_target():
+    """The performed paragraph of the line, or null (loops and 'n TIMES' excluded)."""
     target = rx("stmt", P.PERFORM, 1)
     times = rx("stmt", P.PERFORM, 2)
-    thru = rx("stmt", P.PERFORM, 3)
-    rows = lines.select("source_id", "line_no", target.alias("target"), times.alias("times"), thru.alias("thru"))
-    return rows.where(
-        F.col("target").isNotNull()
-        & F.col("times").isNull()
-        & ~F.col("target").isin(*P.PERFORM_LOOP_WORDS)
-    ).select("source_id", "line_no", "target", "thru")
+    return F.when(times.isNull() & ~target.isin(*P.PERFORM_LOOP_WORDS), target)
+
+
+def perform_thru():
+    """The THRU end paragraph of the line's PERFORM, or null."""
+    return F.when(perform_target().isNotNull(), rx("stmt", P.PERFORM, 3))
+
+
+def perform_targets(lines: DataFrame) -> DataFrame:
+    """``source_id, line_no, target, thru`` for each PERFORM of a named paragraph."""
+    rows = lines.select("source_id", "line_no", perform_target().alias("target"), perform_thru().alias("thru"))
+    return rows.where(F.col("target").isNotNull())
 
 
 def procedure_perform_targets(lines: DataFrame) -> DataFrame:
