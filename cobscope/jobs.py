@@ -25,7 +25,7 @@ from cobscope.operators import (
     segments,
     statements,
 )
-from cobscope.plans import reports
+from cobscope.plans import incremental, reports
 from cobscope.session import work_dir
 from cobscope.sources import landing, records
 from cobscope.sources.corpus import corpus_sources
@@ -346,3 +346,15 @@ def control_flow_report_job(spark, base_dir):
 
 def line_attributes_job(spark, base_dir):
     return reports.line_attributes(_lines(spark, base_dir))
+
+
+# Incremental maintenance ---------------------------------------------------------
+
+def source_upsert_job(spark, base_dir):
+    return incremental.source_upsert(tables.listing(spark, base_dir), work_dir(spark, "source-upsert"))
+
+
+def incremental_inventory_refresh_job(spark, base_dir):
+    return incremental.incremental_inventory_refresh(
+        tables.listing(spark, base_dir), tables.records(spark, base_dir), work_dir(spark, "inventory-refresh")
+    )

@@ -75,7 +75,12 @@ def with_blocks(lines: DataFrame) -> DataFrame:
 
 
 def annotate(lines: DataFrame) -> DataFrame:
-    """Divisions, DATA sections, declare-section state and both block kinds."""
+    """Divisions, DATA sections, declare-section state and both block kinds.
+
+    Idempotent: an already annotated table is returned unchanged.
+    """
+    if "declare_state" in lines.columns:
+        return lines
     labelled = with_blocks(with_divisions(lines))
     state = F.last(rx("stmt", P.DECLARE_MARKER), ignorenulls=True).over(up_to_here())
     return labelled.withColumn("declare_state", state)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cobscope.functions import patterns as P
+from cobscope.operators.blocks import annotate
 from cobscope.functions.columns import has, rx
 from cobscope.operators.segments import up_to_here, with_divisions
 from cobscope.operators.statements import perform_targets
@@ -66,6 +67,7 @@ def _performs_with_owner(lines: DataFrame) -> DataFrame:
 
 def perform_graph_edges(lines: DataFrame) -> DataFrame:
     """Who performs whom: one row per source, from_name, target and thru, with counts."""
+    lines = annotate(lines)
     performs = _performs_with_owner(lines)
     names = paragraph_catalog(lines).select("source_id", "name").distinct()
     grouped = performs.groupBy("source_id", "from_name", "target", "thru").agg(
@@ -182,6 +184,7 @@ def _shortest_from_entry(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def paragraph_reachability(lines: DataFrame) -> DataFrame:
     """Whether each header can run from the entry paragraph, and in how few steps."""
+    lines = annotate(lines)
     nodes = cut_lineage(_nodes(lines))
     edges = cut_lineage(_perform_edges(lines, nodes))
     dist = _shortest_from_entry(nodes, edges)
@@ -197,6 +200,7 @@ def paragraph_reachability(lines: DataFrame) -> DataFrame:
 
 def dead_paragraphs(lines: DataFrame) -> DataFrame:
     """Headers that can never run, whether some PERFORM still names them, and their size."""
+    lines = annotate(lines)
     reach = paragraph_reachability(lines).where(~F.col("reachable"))
     cat = paragraph_catalog(lines).select("source_id", "line_no", "end_line")
     performs = _procedure_lines(lines).select("source_id", "line_no", "stmt")
@@ -223,6 +227,7 @@ def perform_cycles(lines: DataFrame) -> DataFrame:
     with no incoming or no outgoing edge cannot lie on a cycle and are
     dropped first.
     """
+    lines = annotate(lines)
     nodes = cut_lineage(_nodes(lines))
     edges = _perform_edges(lines, nodes)
     has_in = edges.select("source_id", F.col("dst").alias("n")).distinct()

@@ -84,6 +84,7 @@ def sql_into_targets(lines: DataFrame) -> DataFrame:
 
 def exec_summary(lines: DataFrame) -> DataFrame:
     """Declared names, procedure SQL text and INTO targets as keyed rows."""
+    lines = annotate(lines)
     decl = sql_declarations(lines).select(
         "source_id", "block_no", "kind", "line_no", F.lit(None).cast("int").alias("own"), F.col("name").alias("item")
     )
@@ -124,6 +125,7 @@ CURSOR_VERB = r"(?:^| )(OPEN|FETCH|CLOSE) ([\w-]+)(?= |$)"
 
 def cursor_usage(lines: DataFrame) -> DataFrame:
     """Per cursor: declared or not, and the PROCEDURE blocks opening, fetching, closing it."""
+    lines = annotate(lines)
     texts = block_texts(lines, "PROCEDURE")
     uses = texts.select(
         "source_id",
@@ -152,6 +154,7 @@ def cursor_usage(lines: DataFrame) -> DataFrame:
 
 def host_variable_usage(lines: DataFrame) -> DataFrame:
     """For each host variable, INTO targets that fill it and references in procedure SQL."""
+    lines = annotate(lines)
     from cobscope.operators.fields import host_variables
 
     hv = host_variables(lines).select("source_id", "line_no", "name")
@@ -181,6 +184,7 @@ def host_variable_usage(lines: DataFrame) -> DataFrame:
 
 def copybook_usage(lines: DataFrame, corpus: DataFrame) -> DataFrame:
     """Members included through embedded SQL, ranked by use, and whether the corpus holds them."""
+    lines = annotate(lines)
     inc = sql_declarations(lines).where(F.col("kind") == "INCLUDE").select(
         "source_id", F.upper("name").alias("name")
     )

@@ -71,15 +71,38 @@ def value_of(code: Column | str = "code", stmt: Column | str = "stmt") -> Column
 
 
 def item_attributes(df: DataFrame) -> DataFrame:
-    """Project the item attributes of each line (nulls where a line is no item)."""
-    return df.select(
-        "*",
-        item_level().alias("level"),
-        item_name().alias("name"),
-        picture_of().alias("picture"),
-        usage_of().alias("usage"),
-        value_of().alias("value"),
-    ).withColumn("category", category_of(F.col("picture")))
+    """Add the item attributes of each line: ``level, name, picture, category, usage, value``.
+
+    Nulls where a line is no item.  Each regex runs once per line, behind a
+    substring test for its keyword, and its result is a staged column that
+    the label expressions read.
+    """
+    if "picture" in df.columns:
+        return df
+    stmt = F.col("stmt")
+    df = (
+        df.withColumn("_item_level", rx(stmt, P.ITEM, 1))
+        .withColumn("_item_word", F.when(F.col("_item_level").isNotNull(), rx(stmt, P.ITEM, 2)))
+        .withColumn("_pic", F.when(stmt.contains("PIC"), rx(stmt, P.PICTURE)))
+        .withColumn("_usage_word", F.when(stmt.contains("COMP"), rx(stmt, P.USAGE)))
+        .withColumn("_has_value", stmt.contains("VALUE") & has(stmt, P.VALUE_WORD))
+    )
+    word = F.col("_item_word")
+    suffix = F.regexp_extract(F.col("_usage_word"), r"-([1-5])$", 1)
+    df = df.withColumn("_usage_suffix", F.when(F.col("_usage_word").isNotNull(), suffix))
+    usage = F.when(F.col("_usage_word").isNull(), F.lit(None).cast("string"))
+    for digit, label in USAGE_FORMS.items():
+        usage = usage.when(F.col("_usage_suffix") == digit, F.lit(label))
+    usage = usage.otherwise(F.lit(BINARY_FORM))
+    df = (
+        df.withColumn("level", F.col("_item_level").cast("int"))
+        .withColumn("name", F.when(has(word, P.UNNAMED_WORD), F.lit("FILLER")).otherwise(word))
+        .withColumn("picture", F.nullif(F.regexp_replace("_pic", r"\.$", ""), F.lit("")))
+        .withColumn("usage", usage)
+        .withColumn("value", F.when(F.col("_has_value"), rx("code", P.VALUE_CLAUSE)))
+    )
+    df = df.withColumn("category", category_of(F.col("picture")))
+    return df.drop("_item_level", "_item_word", "_pic", "_usage_word", "_has_value", "_usage_suffix")
 
 
 def _fields(df: DataFrame) -> DataFrame:
@@ -164,6 +187,7 @@ def field_references(lines: DataFrame) -> DataFrame:
     to the declared names on ``(source_id, name)``; no line is tested against
     every name of its program.
     """
+    lines = annotate(lines)
     names = declared_names(lines).groupBy("source_id", "name").agg(
         F.count(F.lit(1)).alias("declarations"), F.min("line_no").alias("first_line")
     )
@@ -188,6 +212,7 @@ def field_references(lines: DataFrame) -> DataFrame:
 
 def unused_fields(lines: DataFrame) -> DataFrame:
     """Working-storage names that no PROCEDURE line mentions."""
+    lines = annotate(lines)
     refs = field_references(lines).where(F.col("lines_referencing") == 0)
     ws = working_storage_fields(lines).where(F.col("name") != "FILLER")
     first_ws = ws.groupBy("source_id", "name").agg(F.min_by("section", "line_no").alias("section"))
@@ -196,6 +221,7 @@ def unused_fields(lines: DataFrame) -> DataFrame:
 
 def picture_profile(lines: DataFrame) -> DataFrame:
     """Fields per (category, usage) across the estate, with sources and pictures."""
+    lines = annotate(lines)
     dd = data_dictionary(lines).where(F.col("scope").isin("FD", "WS"))
     return dd.groupBy("category", "usage").agg(
         F.count(F.lit(1)).cast("bigint").alias("fields"),

@@ -46,6 +46,7 @@ def sequence_number_check(lines_with_layout: DataFrame) -> DataFrame:
 
 def malformed_sources(corpus: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per source and structural issue, with the issue's count."""
+    lines = annotate(lines)
     per_source = lines.groupBy("source_id").agg(F.count(F.lit(1)).alias("n_lines"))
     spans = division_spans(lines)
     rank = F.array_position(F.array(*[F.lit(d) for d in DIVISION_ORDER]), F.col("division"))

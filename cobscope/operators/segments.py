@@ -39,14 +39,23 @@ RANGE_BUCKET = 1024
 
 
 def division_header(stmt="stmt"):
+    """The division word of a header line (ID reported as IDENTIFICATION), else null."""
     word = rx(stmt, P.DIVISION)
-    return F.when(word == "ID", F.lit("IDENTIFICATION")).otherwise(word)
+    return F.regexp_replace(word, "^ID$", "IDENTIFICATION")
 
 
 def with_divisions(lines: DataFrame) -> DataFrame:
-    """Add ``division`` (null before the first header) and ``section`` (DATA only)."""
-    division = F.last(division_header(), ignorenulls=True).over(up_to_here())
-    labelled = lines.withColumn("division", division)
+    """Add ``division`` (null before the first header) and ``section`` (DATA only).
+
+    A table that already carries the labels is returned unchanged, so jobs
+    that combine several extractors label their lines once.
+    """
+    if "division" in lines.columns and "section" in lines.columns:
+        return lines
+    header = F.when(F.col("stmt").contains(" DIVISION"), division_header())
+    staged = lines.withColumn("_division_header", header)
+    division = F.last("_division_header", ignorenulls=True).over(up_to_here())
+    labelled = staged.withColumn("division", division).drop("_division_header")
     section_header = F.when(F.col("division") == "DATA", rx("stmt", P.SECTION))
     section = F.last(section_header, ignorenulls=True).over(up_to_here())
     return labelled.withColumn(

@@ -28,9 +28,31 @@ def _procedure(lines: DataFrame, annotated: bool = False) -> DataFrame:
     return labelled.where(F.col("division") == "PROCEDURE")
 
 
+def with_verb_parts(df: DataFrame) -> DataFrame:
+    """Add each verb's rest-of-line as a column (``_rest_<VERB>``), computed once.
+
+    The statement tails are dropped first (one regex per family), then each
+    verb's pattern runs once; the operand expressions below only read these
+    columns, so no regex is evaluated twice for a line.
+    """
+    if "_rest_ADD" in df.columns:
+        return df
+    df = df.withColumn("_arith_body", sub("stmt", P.ARITHMETIC_TAIL, "")).withColumn(
+        "_io_body", sub("stmt", P.IO_TAIL, "")
+    )
+    for verb in P.ARITHMETIC_VERBS:
+        df = df.withColumn(f"_rest_{verb}", rx("_arith_body", P.verb_pattern(verb)))
+    for verb in P.IO_VERBS:
+        df = df.withColumn(f"_rest_io_{verb}", rx("_io_body", P.verb_pattern(verb)))
+    return df.drop("_arith_body", "_io_body")
+
+
+def verb_part_columns(df: DataFrame) -> list[str]:
+    return [c for c in df.columns if c.startswith("_rest_")]
+
+
 def _arithmetic_struct(verb: str, connectives: list[str]):
-    body = sub("stmt", P.ARITHMETIC_TAIL, "")
-    rest = rx(body, P.verb_pattern(verb))
+    rest = F.col(f"_rest_{verb}")
     has_giving = F.instr(rest, " GIVING ") > 0
     giving = F.when(has_giving, F.regexp_extract(rest, r"(?d)^.*? GIVING (.*)$", 1))
     before = F.when(has_giving, F.substring_index(rest, " GIVING ", 1)).otherwise(rest)
@@ -45,7 +67,10 @@ def _arithmetic_struct(verb: str, connectives: list[str]):
 
 
 def arithmetic_hits():
-    """Array of ``(verb, operands, giving)`` for every arithmetic verb on the line."""
+    """Array of ``(verb, operands, giving)`` for every arithmetic verb on the line.
+
+    Reads the columns added by :func:`with_verb_parts`.
+    """
     return F.filter(
         F.array(*[_arithmetic_struct(v, c) for v, c in P.ARITHMETIC_VERBS.items()]),
         lambda s: s.isNotNull(),
@@ -54,13 +79,12 @@ def arithmetic_hits():
 
 def arithmetic_statements(lines: DataFrame) -> DataFrame:
     """``source_id, line_no, verb, operands, giving`` for ADD/SUBTRACT/MULTIPLY/DIVIDE/COMPUTE."""
-    proc = _procedure(lines)
+    proc = with_verb_parts(_procedure(lines))
     return proc.select("source_id", "line_no", F.inline(arithmetic_hits()))
 
 
 def _io_struct(verb: str):
-    body = sub("stmt", P.IO_TAIL, "")
-    rest = rx(body, P.verb_pattern(verb))
+    rest = F.col(f"_rest_io_{verb}")
     if verb == "READ":
         operands = rx(rest, P.READ_OPERANDS, 1)
         into = rx(rest, P.READ_OPERANDS, 2)
@@ -74,13 +98,16 @@ def _io_struct(verb: str):
 
 
 def io_hits():
-    """Array of ``(verb, operands, into_target)`` for every I/O verb on the line."""
+    """Array of ``(verb, operands, into_target)`` for every I/O verb on the line.
+
+    Reads the columns added by :func:`with_verb_parts`.
+    """
     return F.filter(F.array(*[_io_struct(v) for v in P.IO_VERBS]), lambda s: s.isNotNull())
 
 
 def io_statements(lines: DataFrame) -> DataFrame:
     """``source_id, line_no, verb, operands, into_target, in_exec`` for the I/O verbs."""
-    proc = _procedure(lines, annotated=True)
+    proc = with_verb_parts(_procedure(lines, annotated=True))
     return proc.select(
         "source_id",
         "line_no",
@@ -89,21 +116,27 @@ def io_statements(lines: DataFrame) -> DataFrame:
     ).select("source_id", "line_no", "verb", "operands", "into_target", "in_exec")
 
 
-def perform_target():
-    """The performed paragraph of the line, or null (loops and 'n TIMES' excluded)."""
-    target = rx("stmt", P.PERFORM, 1)
-    times = rx("stmt", P.PERFORM, 2)
-    return F.when(times.isNull() & ~target.isin(*P.PERFORM_LOOP_WORDS), target)
-
-
-def perform_thru():
-    """The THRU end paragraph of the line's PERFORM, or null."""
-    return F.when(perform_target().isNotNull(), rx("stmt", P.PERFORM, 3))
+def with_perform(df: DataFrame) -> DataFrame:
+    """Add ``perform_target`` and ``perform_thru``: the PERFORM of a named paragraph
+    on the line, if any (inline loops and 'n TIMES' excluded)."""
+    if "perform_target" in df.columns:
+        return df
+    has_perform = F.col("stmt").contains("PERFORM")
+    for name, group in (("_target", 1), ("_times", 2), ("_thru", 3)):
+        df = df.withColumn(name, F.when(has_perform, rx("stmt", P.PERFORM, group)))
+    ok = F.col("_times").isNull() & ~F.col("_target").isin(*P.PERFORM_LOOP_WORDS)
+    return (
+        df.withColumn("perform_target", F.when(ok, F.col("_target")))
+        .withColumn("perform_thru", F.when(ok, F.col("_thru")))
+        .drop("_target", "_times", "_thru")
+    )
 
 
 def perform_targets(lines: DataFrame) -> DataFrame:
     """``source_id, line_no, target, thru`` for each PERFORM of a named paragraph."""
-    rows = lines.select("source_id", "line_no", perform_target().alias("target"), perform_thru().alias("thru"))
+    rows = with_perform(lines).select(
+        "source_id", "line_no", F.col("perform_target").alias("target"), F.col("perform_thru").alias("thru")
+    )
     return rows.where(F.col("target").isNotNull())
 
 
@@ -117,6 +150,7 @@ SUMMARY_VERBS = list(P.ARITHMETIC_VERBS) + P.IO_VERBS
 
 def procedure_summary(lines: DataFrame) -> DataFrame:
     """One row per PROCEDURE line with any arithmetic or I/O verb, one operand column per verb."""
+    lines = annotate(lines)
     arith = arithmetic_statements(lines).select("source_id", "line_no", "verb", "operands")
     io = io_statements(lines).select("source_id", "line_no", "verb", "operands")
     both = arith.unionByName(io)
@@ -129,6 +163,7 @@ def procedure_summary(lines: DataFrame) -> DataFrame:
 
 def corpus_verb_frequency(lines: DataFrame) -> DataFrame:
     """Rows, sources and in-EXEC rows per extracted verb across the corpus."""
+    lines = annotate(lines)
     arith = arithmetic_statements(lines).select("source_id", "verb", F.lit(False).alias("in_exec"))
     io = io_statements(lines).select("source_id", "verb", "in_exec")
     perf = perform_targets(lines).select("source_id", F.lit("PERFORM").alias("verb"), F.lit(False).alias("in_exec"))
@@ -176,6 +211,7 @@ def open_mode_rows(lines: DataFrame) -> DataFrame:
 
 def file_open_modes(lines: DataFrame) -> DataFrame:
     """For each SELECT entry, how often the program opens the file in each mode."""
+    lines = annotate(lines)
     from cobscope.operators.catalogs import file_catalog
 
     cat = file_catalog(lines).select("source_id", "line_no", "file_name")
@@ -198,6 +234,7 @@ def file_open_modes(lines: DataFrame) -> DataFrame:
 
 def unused_files(lines: DataFrame) -> DataFrame:
     """SELECT entries whose file the program never opens."""
+    lines = annotate(lines)
     modes = file_open_modes(lines)
     total = sum(F.col(c) for c in ["input_opens", "output_opens", "io_opens", "extend_opens", "modeless_opens"])
     return modes.where(total == 0).select("source_id", "line_no", "file_name")
@@ -205,6 +242,7 @@ def unused_files(lines: DataFrame) -> DataFrame:
 
 def undeclared_file_io(lines: DataFrame) -> DataFrame:
     """File I/O statements naming a file that no SELECT of the source declares."""
+    lines = annotate(lines)
     from cobscope.operators.catalogs import file_catalog
 
     io = _file_io(lines).where(F.col("verb").isin("OPEN", "CLOSE", "READ", "DELETE"))
@@ -243,6 +281,7 @@ def fd_records(lines: DataFrame) -> DataFrame:
 
 def file_io_crossref(lines: DataFrame) -> DataFrame:
     """For each SELECT entry, the non-SQL I/O statements naming the file or its records."""
+    lines = annotate(lines)
     from cobscope.operators.catalogs import file_catalog
 
     cat = file_catalog(lines).select("source_id", "line_no", "file_name")

@@ -47,12 +47,23 @@ def code_text(content: Column, layout: Column) -> Column:
     return F.when(comment_flag(content, layout), F.lit("")).otherwise(trim_blanks(area))
 
 
-def stmt_text(code: Column) -> Column:
-    """Normalized statement text: literals masked, inline comments cut, blanks
-    collapsed, trimmed and upper-cased."""
-    masked = sub(code, P.LITERAL, "''")
-    uncommented = sub(masked, P.INLINE_NOTE, "")
-    return F.upper(trim_blanks(sub(uncommented, P.BLANKS, " ")))
+def with_stmt(df: DataFrame, code: str = "code", out: str = "stmt") -> DataFrame:
+    """Add the normalized statement text of ``code``: literals masked, inline
+    comments cut, blanks collapsed, trimmed and upper-cased.
+
+    Each regex runs only on lines holding its trigger characters, and every
+    step is its own column so that no step is evaluated twice per line.
+    """
+    c = F.col(code)
+    quoted = c.contains("'") | c.contains('"')
+    df = df.withColumn("_masked", F.when(quoted, sub(c, P.LITERAL, "''")).otherwise(c))
+    m = F.col("_masked")
+    noted = m.contains("*>") | m.contains("--")
+    df = df.withColumn("_uncommented", F.when(noted, sub(m, P.INLINE_NOTE, "")).otherwise(m))
+    u = F.col("_uncommented")
+    spaced = u.contains("  ") | u.contains("\t")
+    collapsed = F.when(spaced, sub(u, P.BLANKS, " ")).otherwise(u)
+    return df.withColumn(out, F.upper(trim_blanks(collapsed))).drop("_masked", "_uncommented")
 
 
 def source_lines(sources: DataFrame, keep_layout: bool = False) -> DataFrame:
@@ -78,7 +89,8 @@ def source_lines(sources: DataFrame, keep_layout: bool = False) -> DataFrame:
         "content",
         code.alias("code"),
         *(["layout"] if keep_layout else []),
-    ).withColumn("stmt", stmt_text(F.col("code")))
+    )
+    out = with_stmt(out)
     cols = ["source_id", "line_no", "content", "code", "stmt"] + (["layout"] if keep_layout else [])
     return out.select(*cols)
 
