@@ -315,9 +315,16 @@ def label_resolution_job(spark, base_dir):
 
 
 def program_application_prediction_job(spark, base_dir):
-    return labels.program_application_prediction(
-        _lines(spark, base_dir), tables.corpus(spark, base_dir), _resolved(spark, base_dir)
-    )
+    """Train on the resolved labels, record the held-out accuracy, write and return predictions."""
+    import logging
+
+    lines, corpus, resolved = _lines(spark, base_dir), tables.corpus(spark, base_dir), _resolved(spark, base_dir)
+    out = work_dir(spark, "application-prediction")
+    accuracy = labels.heldout_accuracy(lines, corpus, resolved)
+    spark.createDataFrame([(accuracy,)], "heldout_accuracy double").write.parquet(f"{out}/quality")
+    logging.getLogger("cobscope").info("application prediction held-out accuracy %.3f", accuracy)
+    labels.program_application_prediction(lines, corpus, resolved).write.parquet(f"{out}/predictions")
+    return spark.read.parquet(f"{out}/predictions")
 
 
 def program_inventory_job(spark, base_dir):
