@@ -214,3 +214,37 @@ def source_diff_lines(listing: DataFrame) -> DataFrame:
         F.coalesce("lines_after", F.lit(0)).cast("bigint").alias("lines_after"),
     )
 
+
+
+# Reference SQL (DuckDB) for the tests.  A delivery is rejected when it is
+# empty or holds a 0x00 byte (a "00" pair at an even offset of its hex form).
+CURRENT_DELIVERY_SQL = """
+SELECT path, modified_at, length, content FROM (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, content DESC) AS rn
+  FROM source_files) WHERE rn = 1
+"""
+
+REJECTED_SQL = "(octet_length({c}) = 0 OR regexp_matches(hex({c}), '^(?:[0-9A-F]{{2}})*?00'))"
+
+SOURCE_VERSIONS_SQL = f"""
+WITH cur AS ({CURRENT_DELIVERY_SQL}),
+d AS (SELECT path, count(*) AS deliveries FROM (SELECT DISTINCT path, modified_at, content FROM source_files)
+      GROUP BY path)
+SELECT s.path AS source_id, count(*)::BIGINT AS row_count, any_value(d.deliveries)::BIGINT AS deliveries,
+       count(DISTINCT s.content)::BIGINT AS contents, min(s.modified_at) AS first_modified,
+       max(s.modified_at) AS last_modified, any_value(c.length)::BIGINT AS current_length,
+       any_value({REJECTED_SQL.format(c="c.content")}) AS current_rejected
+FROM source_files s JOIN cur c USING (path) JOIN d USING (path)
+GROUP BY s.path
+"""
+
+QUARANTINE_REPORT_SQL = f"""
+WITH cur AS ({CURRENT_DELIVERY_SQL}),
+bad AS (SELECT path, modified_at, content, count(*) AS copies, max(length) AS length
+        FROM source_files WHERE {REJECTED_SQL.format(c="content")} GROUP BY path, modified_at, content)
+SELECT b.path AS source_id, b.modified_at, sha256(b.content) AS content_sha256, b.length::BIGINT AS length,
+       CASE WHEN octet_length(b.content) = 0 THEN 'empty' ELSE 'binary' END AS reason,
+       b.copies::BIGINT AS copies,
+       coalesce(b.modified_at = c.modified_at AND b.content = c.content, false) AS is_current
+FROM bad b LEFT JOIN cur c USING (path)
+"""

@@ -97,3 +97,44 @@ def record_gaps(records: DataFrame) -> DataFrame:
         F.col("null_cards").cast("bigint").alias("null_cards"),
         (F.col("loads") - 1).cast("bigint").alias("late_loads"),
     )
+
+
+# Reference SQL (DuckDB) for the tests: the kept card per record number is the
+# latest load, then the greatest card, nulls lowest.
+KEPT_RECORDS_SQL = """
+SELECT library, member, record_no, card, loaded_at FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY library, member, record_no ORDER BY loaded_at DESC, card DESC NULLS LAST) AS rn
+  FROM source_records) WHERE rn = 1
+"""
+
+RECORDS_TO_SOURCES_SQL = f"""
+WITH kept AS ({KEPT_RECORDS_SQL})
+SELECT library || '(' || member || ')' AS source_id, library, member,
+       string_agg(coalesce(card, ''), chr(10) ORDER BY record_no) AS text,
+       count(*)::BIGINT AS cards, min(record_no)::BIGINT AS first_record,
+       max(record_no)::BIGINT AS last_record, max(loaded_at) AS loaded_at
+FROM kept GROUP BY library, member
+"""
+
+RECORD_GAPS_SQL = f"""
+WITH kept AS ({KEPT_RECORDS_SQL}),
+per_record AS (
+  SELECT library, member, record_no, count(*) AS n,
+         count(DISTINCT card) + max(CASE WHEN card IS NULL THEN 1 ELSE 0 END) AS card_values
+  FROM source_records GROUP BY library, member, record_no),
+distinct_rows AS (
+  SELECT library, member, count(*) AS d FROM (SELECT DISTINCT * FROM source_records) GROUP BY library, member),
+loads AS (SELECT library, member, count(DISTINCT loaded_at) AS l FROM source_records GROUP BY library, member),
+nulls AS (SELECT library, member, count(*) FILTER (WHERE card IS NULL) AS z FROM kept GROUP BY library, member),
+members AS (
+  SELECT library, member, min(record_no) AS lo, max(record_no) AS hi, count(*) AS k, sum(n) AS n,
+         count(*) FILTER (WHERE card_values >= 2) AS corrected
+  FROM per_record GROUP BY library, member)
+SELECT m.library, m.member, m.lo::BIGINT AS first_record, m.hi::BIGINT AS last_record,
+       m.k::BIGINT AS distinct_records, (m.hi - m.lo + 1 - m.k)::BIGINT AS missing,
+       m.corrected::BIGINT AS corrected, (m.n - d.d)::BIGINT AS repeated_rows,
+       z.z::BIGINT AS null_cards, (l.l - 1)::BIGINT AS late_loads
+FROM members m JOIN distinct_rows d USING (library, member) JOIN loads l USING (library, member)
+JOIN nulls z USING (library, member)
+"""
