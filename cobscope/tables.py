@@ -29,5 +29,9 @@ def corpus(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def corpus_lines(spark: SparkSession, base_dir: str, keep_layout: bool = False) -> DataFrame:
-    """Numbered lines of the whole corpus."""
-    return source_lines(corpus(spark, base_dir), keep_layout=keep_layout)
+    """Numbered lines of the whole corpus.
+
+    The layout is derived from the same split that numbers the lines, so each
+    text is split once.
+    """
+    return source_lines(corpus(spark, base_dir).select("source_id", "text"), keep_layout=keep_layout)
