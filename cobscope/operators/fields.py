@@ -261,7 +261,7 @@ def field_hierarchy(lines: DataFrame) -> DataFrame:
             F.when(
                 (F.lit(lvl) < F.col("level"))
                 & ~F.col("level").isin(1, 77)
-                & (F.col(f"l{lvl}.line_no") >= F.col("root_line")),
+                & (F.col("root_line").isNull() | (F.col(f"l{lvl}.line_no") >= F.col("root_line"))),
                 F.struct(F.col(f"l{lvl}.line_no").alias("line"), F.col(f"l{lvl}.name").alias("name")),
             )
             for lvl in range(1, 50)

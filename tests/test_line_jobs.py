@@ -123,3 +123,37 @@ def test_sketches_within_bounds(spark, data_dir):
         exact_rank = math.ceil(r.q * n)
         ranks = [i + 1 for i, v in enumerate(ordered) if v == r.value]
         assert ranks and min(abs(k - exact_rank) for k in ranks) <= 0.01 * n
+
+
+def test_field_hierarchy_matches_stack_walk(spark, data_dir):
+    from cobscope.operators import fields, segments
+
+    base = f"{data_dir}/odd"
+    lines = tables.corpus_lines(spark, base)
+    data = segments.with_divisions(lines).where(F.col("division") == "DATA")
+    rows = data.select(
+        "source_id", "section", "line_no", fields.item_level().alias("level"), fields.item_name().alias("name")
+    ).where(F.col("level").between(1, 49) | (F.col("level") == 77))
+    groups = {}
+    for r in rows.collect():
+        groups.setdefault((r.source_id, r.section), []).append(r)
+    expected = {}
+    for (sid, _), nodes in groups.items():
+        nodes.sort(key=lambda r: r.line_no)
+        info = {}
+        for i, n in enumerate(nodes):
+            parent = None
+            if n.level not in (1, 77):
+                for m in reversed(nodes[:i]):
+                    if m.level < n.level:
+                        parent = m
+                        break
+                    if m.level in (1, 77):
+                        break
+            depth = 0 if parent is None else info[parent.line_no][1] + 1
+            path = n.name if parent is None else info[parent.line_no][2] + "." + n.name
+            info[n.line_no] = (parent.line_no if parent else None, depth, path)
+            expected[(sid, n.line_no)] = (n.level, n.name) + info[n.line_no]
+    got = {(r.source_id, r.line_no): (r.level, r.name, r.parent_line, r.depth, r.path)
+           for r in fields.field_hierarchy(lines).collect()}
+    assert got == expected
