@@ -51,19 +51,14 @@ def with_stmt(df: DataFrame, code: str = "code", out: str = "stmt") -> DataFrame
     """Add the normalized statement text of ``code``: literals masked, inline
     comments cut, blanks collapsed, trimmed and upper-cased.
 
-    Each regex runs only on lines holding its trigger characters, and every
-    step is its own column so that no step is evaluated twice per line.
+    One unconditional chain of replacements: guarding each step behind a
+    substring test saves little and makes the generated code of the stages
+    that read ``stmt`` grow past the JVM's method limit.
     """
     c = F.col(code)
-    quoted = c.contains("'") | c.contains('"')
-    df = df.withColumn("_masked", F.when(quoted, sub(c, P.LITERAL, "''")).otherwise(c))
-    m = F.col("_masked")
-    noted = m.contains("*>") | m.contains("--")
-    df = df.withColumn("_uncommented", F.when(noted, sub(m, P.INLINE_NOTE, "")).otherwise(m))
-    u = F.col("_uncommented")
-    spaced = u.contains("  ") | u.contains("\t")
-    collapsed = F.when(spaced, sub(u, P.BLANKS, " ")).otherwise(u)
-    return df.withColumn(out, F.upper(trim_blanks(collapsed))).drop("_masked", "_uncommented")
+    masked = sub(c, P.LITERAL, "''")
+    uncommented = sub(masked, P.INLINE_NOTE, "")
+    return df.withColumn(out, F.upper(trim_blanks(sub(uncommented, P.BLANKS, " "))))
 
 
 def source_lines(sources: DataFrame, keep_layout: bool = False) -> DataFrame:
