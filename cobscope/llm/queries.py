@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobscope.llm import bpe, exact_dedup, packing, sharding, simhash
+from cobscope.llm import bpe, exact_dedup, htmltext, packing, quality, sharding, simhash, suffixes, topk
 
 SHARDS = 8
 
@@ -56,3 +56,31 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
     """The shard of every document, now and with one more shard."""
     placed = sharding.assign_shards(_table(spark, base, "documents"), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """A quality score for every document, learned from four fifths of the labelled ones."""
+    docs, labels = _table(spark, base, "documents"), _table(spark, base, "labels")
+    held_out = quality.hash_fold("doc_id", 5) == 0
+    model = quality.train(docs, labels.where(~held_out).select("doc_id", F.col("quality").alias("label")))
+    return quality.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page."""
+    found = htmltext.main_texts(_table(spark, base, "pages"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The ten best inner products of every hundredth vector among all others."""
+    vectors = _table(spark, base, "embeddings")
+    return topk.top_inner_products(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10, scale=1024)
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur more than once."""
+    found = suffixes.remove_repeats(_table(spark, base, "documents"), length=400)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
