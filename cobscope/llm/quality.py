@@ -7,8 +7,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobscope.llm.units import chunks
@@ -106,24 +107,22 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 2500, id_col: str =
     return fit(counts, rows["label"].to_numpy())
 
 
-def score_texts(docs: DataFrame, model: Neighbours, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Score every whole text; returns ``doc_id, score`` with the weighted share of label 1 from 0 to 1.
+def quality_score(spark: SparkSession, model: Neighbours, text: Column) -> Column:
+    """The weighted share of label 1 among a text's nearest labelled texts, from 0 to 1.
 
-    Each task compares its texts, in blocks, with all labelled vectors.  Those are
-    broadcast; their number is bounded by the training sample.  A null or empty
-    text gets the labels' mean.  Other columns are ignored.
+    Each task compares its whole texts, in blocks, with all labelled vectors.
+    Those are broadcast; their number is bounded by the training sample.  A null
+    or empty text gets the labels' mean.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    shared = spark.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, texts in chunks(batch, 1):
-                found = [shared.value.score(np.array([term_counts(t) for t in texts[i : i + 256]])) for i in range(0, len(texts), 256)]
-                scores = np.clip(np.concatenate(found).astype(np.float64), 0, 1)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(scores)], names=["doc_id", "score"])
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        blocks = (texts.iloc[i : i + 256] for i in range(0, len(texts), 256))
+        found = [shared.value.score(np.array([term_counts(t) for t in block])) for block in blocks]
+        return pd.Series(np.clip(np.concatenate(found or [np.empty(0)]).astype(np.float64), 0, 1))
 
-    return rows.mapInArrow(score, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")
+    return score(F.coalesce(text, F.lit("")))
 
 
 def hash_fold(id_col: str, folds: int) -> Column:

@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobscope.llm import bpe, exact_dedup, htmltext, packing, quality, sharding, simhash, suffixes, topk
+from cobscope.llm import bpe, exact_dedup, htmltext, lm, packing, quality, sharding, simhash, suffixes, topk
 
 SHARDS = 8
+#: Documents that score less count as poor.
+MIN_QUALITY = 0.3
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -63,9 +65,8 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     docs, labels = _table(spark, base, "documents"), _table(spark, base, "labels")
     held_out = quality.hash_fold("doc_id", 5) == 0
     model = quality.train(docs, labels.where(~held_out).select("doc_id", F.col("quality").alias("label")))
-    return quality.score_texts(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
-    )
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(spark, model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
 
 
 def page_texts(spark: SparkSession, base: str) -> DataFrame:
@@ -84,3 +85,11 @@ def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur more than once."""
     found = suffixes.remove_repeats(_table(spark, base, "documents"), length=400)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
+    """How likely every document is under a language model of six sevenths of them."""
+    held_out = quality.hash_fold("doc_id", 7) == 2
+    docs = _table(spark, base, "documents")
+    found = lm.score_texts(docs, learn_from=~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -11,6 +11,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cobscope.llm.anchors import spans
 from cobscope.llm.units import chunks
@@ -153,11 +154,12 @@ def _search(stretches: DataFrame, length: int) -> DataFrame:
     return stretches.repartition("anchor").select("high", "low", "data").mapInArrow(search, "high long, low long, at long, count long")
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
     """Remove every byte that a repeated string of ``length`` bytes covers, all its occurrences included.
 
     Returns one row per input row: ``doc_id, n_bytes, n_removed, n_spans, kept``,
     the last being the remaining UTF-8 bytes; a cut can fall inside a character.
+    The columns named in ``carry`` come along as the struct ``carried``.
 
     Texts are first cut into stretches in a way that depends on their content
     only, so equal strings lie in stretches with the same anchor.  Equal stretches
@@ -170,8 +172,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     doc_id = F.col(id_col)
-    texts = docs.select(F.xxhash64(doc_id, text).alias("row"), F.xxhash64(text, doc_id).alias("row2"), text.alias("text"), doc_id.alias("doc_id"))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
+    texts = docs.select(F.xxhash64(doc_id, text).alias("row"), F.xxhash64(text, doc_id).alias("row2"), text.alias("text"), F.struct(doc_id.alias("doc_id"), *([F.struct(*carry).alias("carried")] if carry else [])).alias("own"))
     cuts = cut_lineage(_cut(texts.select("row", "row2", "text"), length))
     kinds = cuts.groupBy("high", "low").agg(
         F.min("anchor").alias("anchor"), F.count(F.lit(1)).alias("copies"), F.min("starts").alias("starts"), F.min(F.struct("row", "row2", "first")).alias("sample")
@@ -204,7 +205,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
                     for column, value in zip(out, (len(data), len(data) - len(kept), len(runs(gone)), kept), strict=True):
                         column.append(value)
                 arrays = [pa.array(c, pa.binary() if i == 3 else pa.int64()) for i, c in enumerate(out)]
-                yield pa.RecordBatch.from_arrays([part.column(0), *arrays], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                yield pa.RecordBatch.from_arrays([part.column(0), *arrays], names=["own", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = texts.join(covered, KEY, "left").select("doc_id", "text", "spans")
-    return joined.mapInArrow(drop, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
+    joined = texts.join(covered, KEY, "left").select("own", "text", "spans")
+    kinds_out = [T.StructField(n, T.BinaryType() if n == "kept" else T.LongType()) for n in ("n_bytes", "n_removed", "n_spans", "kept")]
+    found = joined.mapInArrow(drop, T.StructType([joined.schema["own"], *kinds_out]))
+    return found.select("own.*", "n_bytes", "n_removed", "n_spans", "kept")
