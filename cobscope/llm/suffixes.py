@@ -7,9 +7,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,8 +20,10 @@ from cobscope.session import cut_lineage
 
 #: Suffixes in a new batch, and suffixes whose first bytes are spelled out at once.
 BATCH, BLOCK = 1 << 16, 1 << 13
-#: Two hashes of id and text that stand for a row.
-KEY = ["row", "row2"]
+#: What stands for a row: its id and a checksum of its text.
+KEY = ["row", "print"]
+#: Bits of a filter of rows; a fuller one only lets more rows through.
+FILTER_BITS = 1 << 23
 
 
 @dataclass
@@ -107,23 +110,23 @@ def _cut(texts: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, own in chunks(batch, 2):
-                rows, columns = [], [[], [], [], [], []]
+                rows, columns = [], [[], [], [], []]
                 for i, text in enumerate(own):
                     data = text.encode()
                     anchors, firsts, counts = spans(data, length)
-                    digests = b"".join([xxhash.xxh3_128_digest(data[a : a + n + length - 1]) for a, n in zip(firsts.tolist(), counts.tolist(), strict=True)])
-                    halves = np.frombuffer(digests, np.int64).reshape(-1, 2)
-                    for column, values in zip(columns, (anchors.view(np.int64), halves[:, 0], halves[:, 1], firsts, counts), strict=True):
+                    digests = [xxhash.xxh3_64_intdigest(data[a : a + n + length - 1]) for a, n in zip(firsts.tolist(), counts.tolist(), strict=True)]
+                    for column, values in zip(columns, (anchors.view(np.int64), np.array(digests, np.uint64).view(np.int64), firsts, counts), strict=True):
                         column.append(values)
                     rows.append(np.full(len(firsts), i))
                 chosen = part.select([0, 1]).take(pa.array(np.concatenate(rows)))
-                yield pa.RecordBatch.from_arrays([*chosen.columns, *(pa.array(np.concatenate(c)) for c in columns)], names=["row", "row2", "anchor", "high", "low", "first", "starts"])
+                yield pa.RecordBatch.from_arrays([*chosen.columns, *(pa.array(np.concatenate(c)) for c in columns)], names=["row", "print", "anchor", "digest", "first", "starts"])
 
-    return texts.mapInArrow(cut, "row long, row2 long, anchor long, high long, low long, first long, starts long")
+    row_type = texts.schema["row"].dataType.simpleString()
+    return texts.mapInArrow(cut, f"row {row_type}, print long, anchor long, digest long, first long, starts long")
 
 
 def _search(stretches: DataFrame, length: int) -> DataFrame:
-    """Find the repeated starts inside different stretches around the same anchor; returns ``high, low, at, count``."""
+    """Find the repeated starts inside different stretches around the same anchor; returns ``anchor, digest, at, count``."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, held, waiting, names, sizes = SuffixIndex(length), [], 0, [], []
@@ -134,9 +137,9 @@ def _search(stretches: DataFrame, length: int) -> DataFrame:
             index.add(data, np.concatenate([np.arange(e - len(x), e - length + 1) for e, x in zip(ends.tolist(), held, strict=True)]))
 
         for batch in batches:
-            for high, low, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for anchor, digest, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 held.append(data)
-                names.append((high, low))
+                names.append((anchor, digest))
                 sizes.append(len(data) - length + 1)
                 waiting += sizes[-1]
                 if waiting >= BATCH:
@@ -149,9 +152,25 @@ def _search(stretches: DataFrame, length: int) -> DataFrame:
             found += [(*name, a, b - a) for a, b in runs(index.repeated[at : at + size]).tolist()]
             at += size
         if found:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], names=["high", "low", "at", "count"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], names=["anchor", "digest", "at", "count"])
 
-    return stretches.repartition("anchor").select("high", "low", "data").mapInArrow(search, "high long, low long, at long, count long")
+    return stretches.repartition("anchor").select("anchor", "digest", "data").mapInArrow(search, "anchor long, digest long, at long, count long")
+
+
+def _may_be_in(rows: DataFrame) -> Column:
+    """A test that holds for every row in ``rows`` and few others, so that other texts need not be shuffled."""
+    slot = F.pmod(F.xxhash64(*KEY), F.lit(FILTER_BITS))
+    bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
+    words = rows.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    shared = rows.sparkSession.sparkContext.broadcast(bits)
+
+    @F.pandas_udf("boolean")
+    def test(slots: pd.Series) -> pd.Series:
+        return pd.Series((shared.value[slots // 64] >> (slots.to_numpy() % 64)) & 1 == 1)
+
+    return test(slot)
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
@@ -172,22 +191,24 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     doc_id = F.col(id_col)
-    texts = docs.select(F.xxhash64(doc_id, text).alias("row"), F.xxhash64(text, doc_id).alias("row2"), text.alias("text"), F.struct(doc_id.alias("doc_id"), *([F.struct(*carry).alias("carried")] if carry else [])).alias("own"))
-    cuts = cut_lineage(_cut(texts.select("row", "row2", "text"), length))
-    kinds = cuts.groupBy("high", "low").agg(
-        F.min("anchor").alias("anchor"), F.count(F.lit(1)).alias("copies"), F.min("starts").alias("starts"), F.min(F.struct("row", "row2", "first")).alias("sample")
-    )
-    kinds = cut_lineage(kinds)
+    texts = docs.select(F.coalesce(doc_id, F.lit(-1).cast(docs.schema[id_col].dataType)).alias("row"), F.crc32(text).alias("print"), text.alias("text"), F.struct(doc_id.alias("doc_id"), *([F.struct(*carry).alias("carried")] if carry else [])).alias("own"))
+    cuts = cut_lineage(_cut(texts.select(*KEY, "text"), length))
+    kind = ["anchor", "digest"]
+    kinds = cut_lineage(cuts.groupBy(*kind).agg(F.count(F.lit(1)).alias("copies"), F.min("starts").alias("starts"), F.min(F.struct(*KEY, "first")).alias("sample")))
     shared = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
-    wanted = kinds.join(shared, "anchor").groupBy("sample.row", "sample.row2").agg(F.collect_list(F.struct("sample.first", "starts", "anchor", "high", "low")).alias("cuts"))
+    wanted = kinds.join(shared, "anchor").groupBy("sample.row", "sample.print").agg(F.collect_list(F.struct("sample.first", "starts", *kind)).alias("cuts"))
+    wanted = cut_lineage(wanted)
     data = F.encode("text", "UTF-8")
-    stretches = texts.join(wanted, KEY).select(
-        F.explode(F.transform("cuts", lambda c: F.struct(c["anchor"].alias("anchor"), c["high"].alias("high"), c["low"].alias("low"), F.substring(data, c["first"].cast("int") + 1, c["starts"].cast("int") + length - 1).alias("data")))).alias("c")
-    ).select("c.*")
+
+    def stretch(c: Column) -> Column:
+        return F.struct(*[c[k].alias(k) for k in kind], F.substring(data, c["first"].cast("int") + 1, c["starts"].cast("int") + length - 1).alias("data"))
+
+    stretches = texts.where(_may_be_in(wanted)).join(wanted, KEY).select(F.explode(F.transform("cuts", stretch)).alias("c")).select("c.*")
     partly = _search(stretches, length)
-    whole = kinds.where("copies > 1").select("high", "low", F.lit(0).cast("long").alias("at"), F.col("starts").alias("count"))
-    marks = whole.unionAll(partly.join(kinds.where("copies = 1").select("high", "low"), ["high", "low"]))
-    covered = cuts.join(marks, ["high", "low"]).groupBy(*KEY).agg(F.collect_list(F.struct((F.col("first") + F.col("at")).alias("from"), "count")).alias("spans"))
+    whole = kinds.where("copies > 1").select(*kind, F.lit(0).cast("long").alias("at"), F.col("starts").alias("count"))
+    marks = whole.unionAll(partly.join(kinds.where("copies = 1").select(*kind), kind))
+    covered = cuts.join(marks, kind).groupBy(*KEY).agg(F.collect_list(F.struct((F.col("first") + F.col("at")).alias("from"), "count")).alias("spans"))
+    covered = cut_lineage(covered)
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,7 +228,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
                 arrays = [pa.array(c, pa.binary() if i == 3 else pa.int64()) for i, c in enumerate(out)]
                 yield pa.RecordBatch.from_arrays([part.column(0), *arrays], names=["own", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = texts.join(covered, KEY, "left").select("own", "text", "spans")
+    marked = _may_be_in(covered)
+    clean = texts.where(~marked).select("own", "text", F.lit(None).cast(covered.schema["spans"].dataType).alias("spans"))
+    joined = texts.where(marked).join(covered, KEY, "left").select("own", "text", "spans").unionAll(clean)
     kinds_out = [T.StructField(n, T.BinaryType() if n == "kept" else T.LongType()) for n in ("n_bytes", "n_removed", "n_spans", "kept")]
     found = joined.mapInArrow(drop, T.StructType([joined.schema["own"], *kinds_out]))
     return found.select("own.*", "n_bytes", "n_removed", "n_spans", "kept")
