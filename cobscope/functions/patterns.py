@@ -52,8 +52,8 @@ PICTURE = r"(?:^| )PIC(?:TURE)? (?:IS )?(\S+)"
 USAGE = r"(?:^| )(COMP(?:UTATIONAL)?(?:-[1-5])?)(?:[ .]|$)"
 # VALUE clause on code (any case); group 1 is the literal or token.
 VALUE_CLAUSE = (
-    r"(?i)(?:^| )VALUES? +(?:(?:IS|ARE) +)?"
-    r"((?:ALL +)?(?:\w?(?:'[^']*')+|\w?(?:\"[^\"]*\")+|\S+?))\.?(?: |$)"
+    r"(?i)(?:^|[ \t])VALUES?[ \t]+(?:(?:IS|ARE)[ \t]+)?"
+    r"((?:ALL[ \t]+)?(?:\w?(?:'[^']*')+|\w?(?:\"[^\"]*\")+|\S+?))\.?(?:[ \t]|$)"
 )
 # The VALUE keyword in stmt, which confirms that the clause is program text.
 VALUE_WORD = r"(?:^| )VALUES?(?: |$)"
@@ -101,7 +101,7 @@ EVALUATE_CLOSE = r"(?:^| )END-EVALUATE(?:[ .]|$)"
 SENTENCE_END = r"\.$"
 
 # EXEC and END-EXEC markers removed from code to leave the SQL text.
-EXEC_STRIP = r"(?i)^(?:.*? )?EXEC(?: +\w+|$)|(?:^| )END-EXEC(?:[ .].*)?$"
+EXEC_STRIP = r"(?i)^(?:.*?[ \t])?EXEC(?:[ \t]+\w+|$)|(?:^|[ \t])END-EXEC(?:[ \t.].*)?$"
 
 # Embedded-SQL names.
 SQL_DECLARATION = r"(?:^| )(INCLUDE|DECLARE) ([\w-]+(?:\.[\w-]+)*)"

@@ -26,7 +26,7 @@ def _procedure_lines(lines: DataFrame) -> DataFrame:
 def _header_columns(df: DataFrame) -> DataFrame:
     para = rx("stmt", P.PARAGRAPH_HEADER)
     sect = rx("stmt", P.SECTION_HEADER)
-    para = F.when(~has(para, P.STATEMENT_WORDS), para)
+    para, sect = (F.when(~has(name, P.STATEMENT_WORDS), name) for name in (para, sect))
     return df.withColumn("hdr_name", F.coalesce(sect, para)).withColumn(
         "hdr_kind",
         F.when(sect.isNotNull(), F.lit("SECTION")).when(para.isNotNull(), F.lit("PARAGRAPH")),

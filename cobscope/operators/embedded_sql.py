@@ -161,7 +161,7 @@ def host_variable_usage(lines: DataFrame) -> DataFrame:
     first_var = F.regexp_extract("target", r"^(:[\w.:-]+)", 1)
     into = (
         sql_into_targets(lines)
-        .select("source_id", F.substring(first_var, 2, 1 << 20).alias("name"))
+        .select("source_id", F.substr(first_var, F.lit(2)).alias("name"))
         .where(F.col("name") != "")
         .groupBy("source_id", "name")
         .agg(F.count(F.lit(1)).alias("into_uses"))

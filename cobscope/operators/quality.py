@@ -23,7 +23,7 @@ def long_line_check(lines_with_layout: DataFrame) -> DataFrame:
     fixed = lines_with_layout.where(
         (F.col("layout") == "fixed") & ~comment_flag(F.col("content"), F.col("layout"))
     )
-    overflow = trim_blanks(F.substring("content", 73, 1 << 30))
+    overflow = trim_blanks(F.substr("content", F.lit(73)))
     rows = fixed.select("source_id", "line_no", overflow.alias("overflow_text"))
     return rows.where(
         (F.length("overflow_text") > TAG_WIDTH) | F.col("overflow_text").rlike("[ \t]")

@@ -8,6 +8,8 @@ label and the grouped spans that follow reuse its partitioning.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -33,7 +35,7 @@ def before_here():
 
 
 # Maximum number of markers broadcast to every task by ``marker_lines``.
-MARKER_BROADCAST_LIMIT = 100_000
+MARKER_GROUP = 10_000
 # Lines per bucket in the range join of ``line_ranges``.
 RANGE_BUCKET = 1024
 
@@ -93,18 +95,20 @@ def division_line_counts(lines_with_layout: DataFrame) -> DataFrame:
     )
 
 
-def marker_lines(lines: DataFrame, markers: DataFrame) -> DataFrame:
+def marker_lines(lines: DataFrame, markers: DataFrame, group: int = MARKER_GROUP) -> DataFrame:
     """Every line whose raw content contains a marker substring (case-sensitive).
 
-    Markers are few by nature, so they are broadcast and each task tests its
-    own lines; the broadcast is guarded by a count so an unexpectedly large
-    marker table falls back to a shuffled join instead of flooding executors.
+    Markers are broadcast in groups of at most ``group`` and each task tests its
+    own lines against every group, so no broadcast grows with the marker table.
     """
     m = markers.select(F.col("marker_id").cast("int").alias("marker_id"), "marker")
-    small = m.count() <= MARKER_BROADCAST_LIMIT
-    right = F.broadcast(m) if small else m
-    joined = lines.join(right, F.instr(F.col("content"), F.col("marker")) > 0)
-    return joined.select("source_id", "line_no", "marker_id", "marker", "content")
+    place = F.row_number().over(Window.orderBy("marker_id", "marker")) - 1
+    numbered = m.withColumn("marker_group", F.floor(place / group))
+    found = [
+        lines.join(F.broadcast(numbered.where(F.col("marker_group") == i)), F.instr(F.col("content"), F.col("marker")) > 0)
+        for i in range(max(1, -(-m.count() // group)))
+    ]
+    return reduce(DataFrame.unionAll, found).select("source_id", "line_no", "marker_id", "marker", "content")
 
 
 def line_ranges(lines: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ the expectations count from the input's first line.
 from __future__ import annotations
 
 import pytest
-from conftest import sources_df
+from helpers import sources_df
 
 from cobscope.operators import blocks, embedded_sql, fields, statements
 from cobscope.sources.lines import source_lines

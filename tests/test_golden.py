@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import collect, sources_df
+from helpers import collect, sources_df
 from golden_program import PAYROLL
 
 from cobscope.operators import blocks, catalogs, embedded_sql, fields, segments, statements
