@@ -118,3 +118,21 @@ SECTION_HEADER = r"^([\w-]+) SECTION\.$"
 STATEMENT_WORDS = r"^(?:EXIT|GOBACK|CONTINUE|ELSE|END-.*)$"
 # Statements that stop fall-through into the next paragraph.
 RUN_STOP = r"(?:^|[^\w-])(?:GOBACK|STOP RUN|EXIT PROGRAM)(?:[^\w-]|$)"
+
+# A GO that another word may follow; with its line number behind U+0001 it can be found again in joined lines.
+GO = r"(^| )GO(?= |$)"
+# A marked jump: group 0 is GO, its target or the list before DEPENDING, and the name DEPENDING ON.
+_JUMP_START = r"(?:^| )GO\x01\d+(?: TO(?![\w-]))?+ "
+_OTHER_TARGETS = r"(?:[ ,]++(?!(?:GO|DEPENDING)(?![\w-]))[\w-]++)*+"
+_DEPENDING = r"[ ,]++DEPENDING(?![\w-])(?: ON(?![\w-]))?+(?: [\w-]++(?!\x01))?"
+JUMP = rf"{_JUMP_START}[\w-]++(?:{_OTHER_TARGETS}{_DEPENDING})?"
+# Parts of a marked jump: group 1 is the line number, 2 the targets, 3 the name DEPENDING ON.
+JUMP_PARTS = r"GO\x01(\d+)(?: TO(?![\w-]))?+ (.*?)(?:[ ,]+DEPENDING(?![\w-])(?: ON(?![\w-]))?+(?: ([\w-]+))?)?$"
+
+# CALL right before a literal: at the start of a line, or later in it.
+CALL_FIRST = r"(?:^| )CALL $"
+CALL_LATER = r" CALL $"
+
+# The first line of an online command, and a note at the end of a line of code; group 1 is what stands before it.
+EXEC_CICS = r"(?:^| )EXEC CICS(?: |$)"
+CODE_NOTE = r"""^((?:'[^']*'|"[^"]*"|[^*]|\*(?!>))*+)\*>.*$"""

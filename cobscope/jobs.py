@@ -21,9 +21,11 @@ from cobscope.operators import (
     fields,
     labels,
     metrics,
+    online,
     quality,
     segments,
     statements,
+    transfers,
 )
 from cobscope.plans import incremental, reports
 from cobscope.session import work_dir
@@ -41,7 +43,10 @@ def _lines(spark: SparkSession, base_dir: str, keep_layout: bool = False) -> Dat
 # Sources -------------------------------------------------------------------
 
 def source_ingest_job(spark, base_dir):
-    return landing.source_ingest(tables.listing(spark, base_dir))
+    """Write the sources table, and the rejected deliveries with their reasons beside it."""
+    out = work_dir(spark, "source-ingest")
+    landing.write_sources(tables.listing(spark, base_dir), f"{out}/sources", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/sources")
 
 
 def quarantine_report_job(spark, base_dir):
@@ -61,7 +66,9 @@ def source_diff_lines_job(spark, base_dir):
 
 
 def records_to_sources_job(spark, base_dir):
-    return records.records_to_sources(tables.records(spark, base_dir))
+    out = work_dir(spark, "member-sources")
+    records.records_to_sources(tables.records(spark, base_dir)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def record_gaps_job(spark, base_dir):
@@ -270,6 +277,20 @@ def perform_cycles_job(spark, base_dir):
     return control_flow.perform_cycles(_lines(spark, base_dir))
 
 
+# The online estate --------------------------------------------------------------
+
+def goto_targets_job(spark, base_dir):
+    return transfers.goto_targets(tables.online_corpus_lines(spark, base_dir))
+
+
+def call_graph_job(spark, base_dir):
+    return transfers.call_graph(tables.online_corpus_lines(spark, base_dir))
+
+
+def cics_commands_job(spark, base_dir):
+    return online.cics_commands(tables.online_corpus_lines(spark, base_dir))
+
+
 # Quality, metrics, duplicates ---------------------------------------------------
 
 def malformed_sources_job(spark, base_dir):

@@ -16,7 +16,7 @@ from cobscope.functions import patterns as P
 from cobscope.operators.blocks import annotate
 from cobscope.functions.columns import has, rx
 from cobscope.operators.segments import up_to_here, with_divisions
-from cobscope.operators.statements import perform_targets
+from cobscope.operators.statements import perform_targets, with_perform
 from cobscope.session import cut_lineage
 
 def _procedure_lines(lines: DataFrame) -> DataFrame:
@@ -55,13 +55,26 @@ def paragraph_catalog(lines: DataFrame) -> DataFrame:
     )
 
 
+def procedure_lines_with_owner(lines: DataFrame) -> DataFrame:
+    """PROCEDURE lines with ``from_line`` and ``from_name`` of the header that owns each; null before the first."""
+    proc = _header_columns(_procedure_lines(lines))
+    header = F.when(F.col("hdr_name").isNotNull(), F.struct("line_no", "hdr_name"))
+    owned = proc.withColumn("_header", F.last(header, ignorenulls=True).over(up_to_here()))
+    return (
+        owned.withColumn("from_line", F.col("_header.line_no"))
+        .withColumn("from_name", F.col("_header.hdr_name"))
+        .drop("_header", "hdr_name", "hdr_kind")
+    )
+
+
 def _performs_with_owner(lines: DataFrame) -> DataFrame:
     """PERFORM rows on PROCEDURE lines with the header that owns the line."""
-    proc = _header_columns(_procedure_lines(lines))
-    owner = proc.withColumn("from_name", F.last("hdr_name", ignorenulls=True).over(up_to_here()))
-    owned = owner.select("source_id", "line_no", "from_name", "stmt")
-    return perform_targets(owned.select("source_id", "line_no", "stmt")).join(
-        owned.select("source_id", "line_no", "from_name"), ["source_id", "line_no"]
+    return (
+        with_perform(procedure_lines_with_owner(lines))
+        .where(F.col("perform_target").isNotNull())
+        .select(
+            "source_id", "line_no", "from_line", "from_name", F.col("perform_target").alias("target"), F.col("perform_thru").alias("thru")
+        )
     )
 
 
@@ -116,22 +129,22 @@ def _nodes(lines: DataFrame) -> DataFrame:
 
 
 def _perform_edges(lines: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``source_id, src, dst`` ordinals of the PERFORM edges (ranges expanded)."""
-    performs = _performs_with_owner(lines).where(F.col("from_name").isNotNull())
-    first = nodes.groupBy("source_id", "name").agg(F.min("ordinal").alias("ordinal"))
-    src = first.select("source_id", F.col("name").alias("from_name"), F.col("ordinal").alias("src"))
-    tgt = first.select("source_id", F.col("name").alias("target"), F.col("ordinal").alias("t_ord"))
-    thr = first.select("source_id", F.col("name").alias("thru"), F.col("ordinal").alias("h_ord"))
-    kinds = nodes.select("source_id", F.col("ordinal").alias("last"), F.col("kind").alias("last_kind"), "section_end")
-    e = performs.join(src, ["source_id", "from_name"]).join(tgt, ["source_id", "target"]).join(
-        thr, ["source_id", "thru"], "left"
-    )
-    last = F.when(F.col("h_ord") > F.col("t_ord"), F.col("h_ord")).otherwise(F.col("t_ord"))
-    e = e.select("source_id", "src", "t_ord", last.alias("last")).join(kinds, ["source_id", "last"])
-    hi = F.when(F.col("last_kind") == "SECTION", F.col("section_end")).otherwise(F.col("last"))
-    return e.select(
-        "source_id", "src", F.explode(F.sequence(F.col("t_ord"), hi)).alias("dst")
-    ).distinct()
+    """``source_id, src, dst`` ordinals of the PERFORM edges (ranges expanded).
+
+    The edges start at the header that owns the line, also where its name is
+    repeated; a target or thru name means the first header so named.  A section
+    named as target or as the end of a range runs to its last paragraph.
+    """
+    performs = _performs_with_owner(lines).where(F.col("from_line").isNotNull())
+    end = F.when(F.col("kind") == "SECTION", F.col("section_end")).otherwise(F.col("ordinal"))
+    first = nodes.groupBy("source_id", "name").agg(F.min(F.struct("ordinal", end.alias("end"))).alias("n"))
+    src = nodes.select("source_id", F.col("line_no").alias("from_line"), F.col("ordinal").alias("src"))
+    tgt = first.select("source_id", F.col("name").alias("target"), F.col("n").alias("t"))
+    thr = first.select("source_id", F.col("name").alias("thru"), F.col("n").alias("h"))
+    e = performs.join(src, ["source_id", "from_line"]).join(tgt, ["source_id", "target"]).join(thr, ["source_id", "thru"], "left")
+    last = F.when(F.col("h.ordinal") > F.col("t.ordinal"), F.greatest("h.end", "t.end")).otherwise(F.col("t.end"))
+    ranges = e.select("source_id", "src", F.col("t.ordinal").alias("first"), last.alias("last")).distinct()
+    return ranges.select("source_id", "src", F.explode(F.sequence("first", "last")).alias("dst")).distinct()
 
 
 def _chain(nodes: DataFrame) -> DataFrame:
@@ -221,23 +234,23 @@ def dead_paragraphs(lines: DataFrame) -> DataFrame:
 def perform_cycles(lines: DataFrame) -> DataFrame:
     """Headers that perform themselves directly or through others, with the shortest cycle.
 
-    Breadth-first path extension over PERFORM edges only (no fall-through),
-    semi-naive: each round extends only the pairs first reached in the
-    previous round, and a pair is kept once, at its shortest length.  Nodes
-    with no incoming or no outgoing edge cannot lie on a cycle and are
-    dropped first.
+    Edges that cannot lie on a cycle go first: those from a header that nothing
+    performs or to one that performs nothing, again and again until none is left.
+    What remains is searched breadth first over PERFORM edges only (no
+    fall-through); each pass extends only the pairs first reached in the one
+    before, and a pair is kept once, at its shortest length.
     """
     lines = annotate(lines)
     nodes = cut_lineage(_nodes(lines))
-    edges = _perform_edges(lines, nodes)
-    has_in = edges.select("source_id", F.col("dst").alias("n")).distinct()
-    has_out = edges.select("source_id", F.col("src").alias("n")).distinct()
-    core = has_in.join(has_out, ["source_id", "n"])
-    e = (
-        edges.join(core.withColumnRenamed("n", "src"), ["source_id", "src"], "left_semi")
-        .join(core.withColumnRenamed("n", "dst"), ["source_id", "dst"], "left_semi")
-    )
-    e = cut_lineage(e)
+    e = cut_lineage(_perform_edges(lines, nodes))
+    left = e.count()
+    while left:
+        performed = e.select("source_id", F.col("dst").alias("src")).distinct()
+        performing = e.select("source_id", F.col("src").alias("dst")).distinct()
+        e = cut_lineage(e.join(performed, ["source_id", "src"], "left_semi").join(performing, ["source_id", "dst"], "left_semi"))
+        before, left = left, e.count()
+        if left == before:
+            break
     seen = e.select("source_id", F.col("src").alias("start"), F.col("dst").alias("cur"), F.lit(1).alias("len"))
     seen = cut_lineage(seen)
     frontier = seen

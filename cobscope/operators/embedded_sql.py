@@ -8,7 +8,7 @@ sentence), never per source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -61,12 +61,15 @@ def sql_cursors(lines: DataFrame) -> DataFrame:
     return rows.where(F.col("cursor_name").isNotNull())
 
 
+def text_without_markers() -> Column:
+    """The code of a line in an EXEC block without EXEC, its following word and END-EXEC."""
+    marker = (F.col("exec_opens") == 1) | (F.col("exec_closes") == 1)
+    return trim_blanks(F.when(marker, sub("code", P.EXEC_STRIP, "")).otherwise(F.col("code")))
+
+
 def sql_statements(lines: DataFrame) -> DataFrame:
     """``source_id, block_no, line_no, sql_text`` for PROCEDURE blocks, markers removed."""
-    bl = block_lines(lines, "PROCEDURE")
-    marker = (F.col("exec_opens") == 1) | (F.col("exec_closes") == 1)
-    text = trim_blanks(F.when(marker, sub("code", P.EXEC_STRIP, "")).otherwise(F.col("code")))
-    rows = bl.select("source_id", "block_no", "line_no", text.alias("sql_text"))
+    rows = block_lines(lines, "PROCEDURE").select("source_id", "block_no", "line_no", text_without_markers().alias("sql_text"))
     return rows.where(F.col("sql_text") != "")
 
 

@@ -140,11 +140,6 @@ def perform_targets(lines: DataFrame) -> DataFrame:
     return rows.where(F.col("target").isNotNull())
 
 
-def procedure_perform_targets(lines: DataFrame) -> DataFrame:
-    """PERFORM targets on PROCEDURE lines only."""
-    return perform_targets(_procedure(lines).select(*lines.columns))
-
-
 SUMMARY_VERBS = list(P.ARITHMETIC_VERBS) + P.IO_VERBS
 
 

@@ -106,6 +106,12 @@ def quarantine_report(listing: DataFrame) -> DataFrame:
     )
 
 
+def write_sources(listing: DataFrame, sources_dir: str, quarantine_dir: str) -> None:
+    """Write the decoded sources and the quarantine report to two new folders."""
+    source_ingest(listing).write.parquet(sources_dir)
+    quarantine_report(listing).write.parquet(quarantine_dir)
+
+
 def glob_regex(glob: str) -> str:
     """Java regex for a file-name glob: '*' any run of characters, '?' one."""
     out = []

@@ -23,6 +23,11 @@ def records(spark: SparkSession, base_dir: str) -> DataFrame:
     return table(spark, base_dir, "source_records")
 
 
+def all_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Card records of the batch and the online libraries."""
+    return records(spark, base_dir).unionByName(table(spark, base_dir, "online_records"))
+
+
 def corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     """The unified corpus of decoded files and assembled members."""
     return corpus_sources(listing(spark, base_dir), records(spark, base_dir))
@@ -35,3 +40,9 @@ def corpus_lines(spark: SparkSession, base_dir: str, keep_layout: bool = False)
     text is split once.
     """
     return source_lines(corpus(spark, base_dir).select("source_id", "text"), keep_layout=keep_layout)
+
+
+def online_corpus_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Numbered lines of the whole corpus with the members of the online libraries."""
+    both = corpus_sources(listing(spark, base_dir), all_records(spark, base_dir))
+    return source_lines(both.select("source_id", "text"))
