@@ -45,7 +45,7 @@ class Tokenizer:
     @cached_property
     def known(self) -> TextEncoder:
         """The units met so far; each Python worker has its own."""
-        return TextEncoder(self.merge.encode_ordinary, units=1_000_000, pieces=100_000)
+        return TextEncoder(self.merge.encode_ordinary, units=250_000, pieces=50_000)
 
     @cached_property
     def spaced(self) -> np.ndarray:
@@ -59,9 +59,11 @@ class Tokenizer:
         the only space in it, so the result can be cut at the tokens with a space.
         """
         units = self.known.units
-        new = set(chain.from_iterable(map(split_units, texts))) - units.keys()
+        met = set(chain.from_iterable(map(split_units, texts)))
+        new = met - units.keys()
         if len(units) + len(new) > units.limit:
             units.clear()
+            new = met
         plain = [u for u in new if len(u) < 64 and u.split() == [u]]
         ids = self.merge.encode_to_numpy(" " + " ".join(plain)) if plain else np.empty(0, np.uint32)
         at = np.append(np.flatnonzero(self.spaced[ids]), len(ids)) * 4
@@ -179,7 +181,7 @@ def pack_documents(docs: DataFrame, tokenizer: Tokenizer, width: int = 2048, end
         for batch in batches:
             id_kind = batch.schema.field(0).type
             packer = packer or _Packer(width, tokenizer.ends_sentence(), TaskContext.get().partitionId())
-            for part, texts in chunks(batch, 1):
+            for part, texts in chunks(batch, 1, limit=4_000_000):
                 held, at = [packer.ids], len(packer.ids)
                 for doc_id, packed in zip(part.column(0), tokenizer.encode(texts), strict=True):
                     ids = np.frombuffer(packed + end_id.to_bytes(4, "little"), "<u4")
