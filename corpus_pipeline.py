@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes ``(spark, docs, base)`` and reads what its predecessor kept.
-Stages on single rows decide on each row; where rows repeat an id, they stay if
-any of them does.  All columns of ``docs`` come through to the last stage.
+Every stage decides on single rows, which the first stage gives a unique key, so
+ids may repeat or be null.  All columns of ``docs`` come through to the last stage.
 """
 
 from __future__ import annotations
@@ -15,27 +15,34 @@ from cobscope.llm.queries import MIN_QUALITY, tokenizer_file
 from cobscope.session import work_dir
 
 
+#: The column that tells rows apart, whatever their ids.
+ROW = "row_key"
+
+
 def _without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Drop the documents that ``decisions(doc_id, kept)`` keeps in no row."""
-    gone = decisions.groupBy("doc_id").agg(F.max("kept").alias("kept")).where(~F.col("kept")).select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """Drop the rows that ``decisions(doc_id, kept)`` does not keep; ``doc_id`` is a struct that holds the row's key."""
+    gone = decisions.where(~F.col("kept")).select(F.col("doc_id")[ROW].alias(ROW))
+    return docs.join(gone, ROW, "left_anti").select(*docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents that resemble those labelled as poor."""
+    """Drop documents that resemble those labelled as poor, and give each row that stays its key."""
     labels = spark.read.parquet(f"{base}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     model = quality.train(docs, labels)
-    return docs.where(quality.quality_score(spark, model, F.col("text")) >= MIN_QUALITY)
+    good = docs.where(quality.quality_score(spark, model, F.col("text")) >= MIN_QUALITY)
+    return good.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep one document of each group of identical texts."""
-    return _without(docs, exact_dedup.exact_duplicates(docs, keep="largest"))
+    """Keep one row of each group of identical texts: the largest id, a null one only if there is no other."""
+    rows = docs.select(F.struct("doc_id", ROW).alias("row"), "text")
+    return _without(docs, exact_dedup.exact_duplicates(rows, id_col="row", keep="largest"))
 
 
 def keep_one_version(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    found = simhash.near_duplicates(docs, shingle=4, distance=4)
+    """Keep one row of each group of near-duplicates: the smallest id, a null one only if there is no other."""
+    rows = docs.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW).alias("row"), "text")
+    found = simhash.near_duplicates(rows, shingle=4, distance=4, id_col="row")
     return _without(docs, found.select("doc_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
