@@ -119,7 +119,7 @@ def train_network(texts: DataFrame, vocabulary: Vocabulary) -> gru.Parameters:
     return gru.unflatten(values, start)
 
 
-def score_texts(docs: DataFrame, learn_from: Column, learn_every: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every whole text with a model learned from the rows where ``learn_from`` holds.
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``, scores
@@ -128,9 +128,9 @@ def score_texts(docs: DataFrame, learn_from: Column, learn_every: int = 8, id_co
     predicts the next word's class, then the word: frequent words by the network,
     rare ones by their smoothed share of the class.
 
-    Word counts cover all rows to learn from; the network's weights are fitted on
-    one in ``learn_every`` of them, by a hash of the text.  Counts of rare words
-    are joined to the texts that hold them, so no task needs the whole vocabulary.
+    Word counts and the network's weights are learned from all those rows.  Counts
+    of rare words are joined to the texts that hold them, so no task needs the
+    whole vocabulary.
 
     A null text counts as empty and consists of its end.  Rows that repeat an id
     are scored one by one.  Other columns are ignored.
@@ -139,7 +139,7 @@ def score_texts(docs: DataFrame, learn_from: Column, learn_every: int = 8, id_co
     learning = docs.where(learn_from).select(text.alias("text"))
     counts = cut_lineage(count_words(learning))
     vocabulary = learn_vocabulary(counts, learning.count())
-    network = train_network(learning.where(F.pmod(F.xxhash64("text"), F.lit(learn_every)) == 0), vocabulary)
+    network = train_network(learning, vocabulary)
     shared = docs.sparkSession.sparkContext.broadcast((network, vocabulary))
     rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
 

@@ -200,12 +200,21 @@ def test_base_score_is_the_smoothed_unigram_model(docs):
         for w in own:
             counts[w] += 1
     everything = np.log10(sum(counts.values()) + len(counts) + 1)
-    found = _by_id(lm.score_texts(docs, F.col("doc_id") % 2 == 0, learn_every=1))
+    found = _by_id(lm.score_texts(docs, F.col("doc_id") % 2 == 0))
     for i, own in enumerate(split):
         assert found[i]["n_known"] == sum(w in counts for w in own)
         assert found[i]["base_score"] == pytest.approx(sum(np.log10(counts.get(w, 0) + 1) - everything for w in own))
 
 
+def test_network_learns_from_every_text(spark):
+    """Whichever text is the only one to learn from, its word order is learned."""
+    words = ["ping", "pong", "pang"]
+    for i in range(4):
+        rows = [(0, " ".join([*words, str(i)] * 8000)), (1, " ".join([*words, str(i)] * 50)), (2, " ".join([str(i), *reversed(words)] * 50))]
+        found = _by_id(lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") == 0))
+        assert found[1]["score"] > found[2]["score"] + 20
+
+
 def test_empty_table(spark, codec):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert not exact_dedup.exact_duplicates(none).count() + sharding.assign_shards(none, 8).count() + simhash.near_duplicates(none).count()
