@@ -17,7 +17,7 @@ from cobscope.session import cut_lineage
 
 #: A comment, declaration or tag; quoted attribute values may hold a greater-than sign.
 MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 #: Elements without content, elements whose content is no markup, and elements that start a new block.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -33,13 +33,21 @@ OTHER_NAMES = frozenset(
     masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted reactions related replies reply respond
     search share sharing sidebar skip social sponsor sponsored subscribe toolbar widget""".split()
 )
+#: Words that only say that a name stands for a box: "comment-list" is one of comments, "related-work" is not one of related pages.
+BOX_NAMES = frozenset(
+    """area bar block body bottom box button buttons container content form group icons inner item items left link links list articles posts
+    stories panel right section signup teaser teasers text top wrap wrapper""".split()
+)
+#: Elements whose id names their topic, as a target for links, and those that names alone never remove.
+TOPICS = frozenset("h1 h2 h3 h4 h5 h6 section".split())
+WHOLE = frozenset("html body main article".split())
 #: An open element of these kinds ends where another of the same group starts.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
 @dataclass
 class Element:
-    """A tag, the words of its class, id and role, and what it holds: elements and texts in page order."""
+    """A tag, the names in its class, id and role, and what it holds: elements and texts in page order."""
 
     tag: str
     names: frozenset[str] = frozenset()
@@ -48,11 +56,26 @@ class Element:
     inside: bool = False  # part of an article
 
 
-def name_words(attributes: str) -> frozenset[str]:
-    """The words of class, id and role, whole and cut at hyphens; "with-sidebar" says nothing about the element itself."""
-    words = {w for m in NAMES.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().split()}
-    parts = {x for w in words if not w.startswith(("with-", "has-", "no-")) for x in re.split("[-_]+", w)}
-    return frozenset(words | parts)
+def name_words(tag: str, attributes: str) -> frozenset[str]:
+    """The names in class, id and role, without those that tell a topic or, like "with-sidebar", say nothing about the element itself."""
+    found = (m for m in NAMES.finditer(attributes) if tag not in TOPICS or m[1].lower() != "id")
+    words = {w for m in found for w in (m[2] or m[3] or m[4] or "").lower().split()}
+    return frozenset(w for w in words if not w.startswith(("with-", "has-", "no-", "category-", "tag-")))
+
+
+def names_other(element: Element) -> bool:
+    """Do an element's names say that it holds no article text?
+
+    Outside articles any part of a name can say so.  Inside, a name must end in
+    such a word or have only words for boxes beside it.
+    """
+    if element.tag in WHOLE:
+        return False
+    for name in element.names:
+        parts = re.split("[-_]+", name)
+        if not OTHER_NAMES.isdisjoint(parts) and (not element.inside or ("and" not in parts and parts[-1] in OTHER_NAMES) or OTHER_NAMES | BOX_NAMES >= set(parts)):
+            return True
+    return False
 
 
 def parse(page: str) -> Element:
@@ -84,7 +107,7 @@ def parse(page: str) -> Element:
                     break
                 if path[i].tag in BLOCKS:
                     break
-        element = Element(tag, name_words(attributes) if attributes else frozenset())
+        element = Element(tag, name_words(tag, attributes) if attributes else frozenset())
         path[-1].content.append(element)
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}", re.I).search(page, at)
@@ -124,7 +147,7 @@ def main_text(page: str, host: str = "", templates: frozenset[int] = frozenset()
     text.  A page without an article element is read from its body.
     """
     order = site_tree(page, host)
-    tops = next((t for tag in ("article", "main") if (t := [e for e in order if e.tag == tag and not e.names & OTHER_NAMES])), order[:1])
+    tops = next((t for tag in ("article", "main") if (t := [e for e in order if e.tag == tag])), order[:1])
     blocks: list[str] = []
     line: list[str] = []
     done: set[int] = set()
@@ -141,7 +164,7 @@ def main_text(page: str, host: str = "", templates: frozenset[int] = frozenset()
             if x is None or id(x) in done:
                 continue
             done.add(id(x))
-            if x is not top and (x.tag in OTHER or x.names & OTHER_NAMES or (not x.inside and (x.key in templates or x.tag == "header"))):
+            if x is not top and (x.tag in OTHER or names_other(x) or (not x.inside and (x.key in templates or x.tag == "header"))):
                 continue
             if x.tag == "br":
                 line.append(" ")
