@@ -6,6 +6,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
@@ -35,8 +36,8 @@ OTHER_NAMES = frozenset(
 )
 #: Words that only say that a name stands for a box: "comment-list" is one of comments, "related-work" is not one of related pages.
 BOX_NAMES = frozenset(
-    """area bar block body bottom box button buttons container content form group icons inner item items left link links list articles posts
-    stories panel right section signup teaser teasers text top wrap wrapper""".split()
+    """area articles bar block box button buttons container form group icons inner item items link links list panel posts section signup
+    stories teaser teasers widgets wrap wrapper""".split()
 )
 #: Elements whose id names their topic, as a target for links, and those that names alone never remove.
 TOPICS = frozenset("h1 h2 h3 h4 h5 h6 section".split())
@@ -53,7 +54,9 @@ class Element:
     names: frozenset[str] = frozenset()
     content: list = field(default_factory=list)
     key: int = 0
-    inside: bool = False  # part of an article
+    inside: bool = False  # part of an article or main element
+    aside: bool = False  # part of a block beside the page's own text
+    holds: bool = False  # has an article or main element that is not aside
 
 
 def name_words(tag: str, attributes: str) -> frozenset[str]:
@@ -63,17 +66,18 @@ def name_words(tag: str, attributes: str) -> frozenset[str]:
     return frozenset(w for w in words if not w.startswith(("with-", "has-", "no-", "category-", "tag-")))
 
 
-def names_other(element: Element) -> bool:
+@lru_cache(1 << 14)
+def names_other(names: frozenset[str], strictly: bool) -> bool:
     """Do an element's names say that it holds no article text?
 
-    Outside articles any part of a name can say so.  Inside, a name must end in
-    such a word or have only words for boxes beside it.
+    Any part of a name can say so.  ``strictly``, as inside articles, a name must
+    end in such a word or have only words for boxes beside it; "left-sidebar" may
+    then describe the layout around an article.
     """
-    if element.tag in WHOLE:
-        return False
-    for name in element.names:
+    for name in names:
         parts = re.split("[-_]+", name)
-        if not OTHER_NAMES.isdisjoint(parts) and (not element.inside or ("and" not in parts and parts[-1] in OTHER_NAMES) or OTHER_NAMES | BOX_NAMES >= set(parts)):
+        ends = parts[-1] in OTHER_NAMES and parts[-1] != "sidebar" and "and" not in parts
+        if not OTHER_NAMES.isdisjoint(parts) and (not strictly or ends or OTHER_NAMES | BOX_NAMES >= set(parts)):
             return True
     return False
 
@@ -126,65 +130,82 @@ def site_tree(page: str, host: str) -> list[Element]:
         for x in element.content:
             if isinstance(x, Element):
                 x.inside = element.inside or x.tag in ("article", "main")
+                x.aside = element.aside or (x.tag in OTHER and x.tag != "form") or (x.tag not in WHOLE and names_other(x.names, True))
                 order.append(x)
     for element in reversed(order):
         seen = xxhash.xxh3_64(f"{host}\0{element.tag}\0{' '.join(sorted(element.names))}".encode())
         for x in element.content:
-            seen.update(f"\0{x.key}" if isinstance(x, Element) else f"\1{' '.join(x.split())}")
+            if isinstance(x, Element):
+                seen.update(f"\0{x.key}")
+                element.holds |= x.holds or (x.tag in ("article", "main") and not x.aside)
+            else:
+                seen.update(f"\1{' '.join(x.split())}")
         element.key = seen.intdigest() - (1 << 63)
     return order
 
 
+def is_other(x: Element) -> bool:
+    """Do tag or names say that an element is no article text?  What holds the page's article stays, whatever its name."""
+    return not x.holds and (x.tag in OTHER or (x.tag not in WHOLE and names_other(x.names, x.inside)) or (not x.inside and x.tag == "header"))
+
+
 def template_keys(page: str, host: str) -> list[int]:
     """The hashes of a page's block subtrees outside its articles, each once."""
     return list({e.key for e in site_tree(page, host)[1:] if e.tag in BLOCKS and not e.inside and e.tag != "body"})
 
 
+def container(order: list[Element], templates: frozenset[int]) -> tuple[str, set[int]]:
+    """The kind of element to read, and which elements stay.
+
+    The kind is the first of article and main that has at least a third of the
+    page's remaining text, or else html for all of it.
+    """
+    sizes: dict[int, tuple[int, int, int]] = {}  # text in all, in articles and in main elements
+    for element in reversed(order):
+        if element is not order[0] and (element.key in templates or is_other(element)):
+            continue
+        every = article = main = 0
+        for x in element.content:
+            if isinstance(x, str):
+                every += len(x.strip())
+            elif id(x) in sizes:
+                own = sizes[id(x)]
+                every, article, main = every + own[0], article + own[1], main + own[2]
+        sizes[id(element)] = every, every if element.tag == "article" else article, every if element.tag == "main" else main
+    every, article, main = sizes[id(order[0])]
+    return "article" if 3 * article >= every > 0 else "main" if 3 * main >= every > 0 else "html", set(sizes)
+
+
 def main_text(page: str, host: str = "", templates: frozenset[int] = frozenset()) -> str:
     """The text blocks of a page's articles, joined by blank lines.
 
     Subtrees in ``templates`` go, then what tags or names mark as no article
-    text.  A page without an article element is read from its body.
+    text.  Where articles hold less than a third of what is left, as teasers do, the
+    main element is read, or else the whole body.
     """
     order = site_tree(page, host)
-    tops = next((t for tag in ("article", "main") if (t := [e for e in order if e.tag == tag])), order[:1])
+    kind, kept = container(order, templates)
     blocks: list[str] = []
     line: list[str] = []
-    done: set[int] = set()
-    for top in in_page_order(order[0], tops):
-        todo: list = [top]
-        while todo:
-            x = todo.pop()
-            if isinstance(x, str):
-                line.append(x)
-                continue
-            if x is None or x.tag in BLOCKS:
-                blocks.append("".join(line))
-                line = []
-            if x is None or id(x) in done:
-                continue
-            done.add(id(x))
-            if x is not top and (x.tag in OTHER or names_other(x) or (not x.inside and (x.key in templates or x.tag == "header"))):
-                continue
-            if x.tag == "br":
-                line.append(" ")
-            if x.tag in BLOCKS:
-                todo.append(None)
-            todo += reversed(x.content)
-        blocks.append("".join(line))
-        line = []
-    return "\n\n".join(text for b in blocks if (text := " ".join(html.unescape(b).split())))
-
-
-def in_page_order(root: Element, chosen: list[Element]) -> list[Element]:
-    """Sort elements by where they start."""
-    wanted, found, todo = set(map(id, chosen)), [], [root]
+    todo: list = [(order[0], kind == "html")]
     while todo:
-        element = todo.pop()
-        if id(element) in wanted:
-            found.append(element)
-        todo += [x for x in reversed(element.content) if isinstance(x, Element)]
-    return found
+        x, read = todo.pop()
+        if isinstance(x, str):
+            line.append(x)
+            continue
+        if x is None or x.tag in BLOCKS:
+            blocks.append("".join(line))
+            line = []
+        if x is None or id(x) not in kept:
+            continue
+        read = read or x.tag == kind
+        if x.tag == "br":
+            line.append(" ")
+        if x.tag in BLOCKS:
+            todo.append((None, read))
+        todo += [(y, read) for y in reversed(x.content) if read or isinstance(y, Element)]
+    blocks.append("".join(line))
+    return "\n\n".join(text for b in blocks if (text := " ".join(html.unescape(b).split())))
 
 
 def main_texts(pages: DataFrame, min_pages: int = 5, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -9,3 +9,12 @@ def test_names_of_topics_remove_nothing():
     page = """<article class="post category-social"><h2 id="search-and-rescue">Rescue</h2><section id="related-work"><p>Others</section>
     <div class="form-and-function">Shapes</div><div class="comment-list">no</div><div class="cookie-notice">no</div></article>"""
     assert htmltext.main_text(page) == "Rescue\n\nOthers\n\nShapes"
+
+
+def test_teasers_do_not_replace_the_main_text():
+    teaser = "<article><h3>Elsewhere</h3></article>"
+    story = "<p>" + "A long story. " * 20 + "</p>"
+    want = ("A long story. " * 20).strip()
+    assert htmltext.main_text(f"<main>{story}</main><div>{teaser}</div>") == want
+    assert htmltext.main_text(f"<body><div>{story}</div><aside>{teaser}</aside><div class='related-posts'>{teaser}</div></body>") == want
+    assert htmltext.main_text(f"<form class='left-sidebar'><article>{story}</article></form><div>Imprint</div>") == want
