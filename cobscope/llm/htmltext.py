@@ -42,6 +42,10 @@ BOX_NAMES = frozenset(
 #: Elements whose id names their topic, as a target for links, and those that names alone never remove.
 TOPICS = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 WHOLE = frozenset("html body main article".split())
+#: Elements that, without a name, are running text: inside articles they are no boxes of the site, however often they recur.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd th td tr pre blockquote figcaption".split())
+#: What a subtree can be: outside articles, a box inside one, or running text inside one.
+OUTSIDE, BOX, TEXT = range(3)
 #: An open element of these kinds ends where another of the same group starts.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -149,9 +153,24 @@ def is_other(x: Element) -> bool:
     return not x.holds and (x.tag in OTHER or (x.tag not in WHOLE and names_other(x.names, x.inside)) or (not x.inside and x.tag == "header"))
 
 
-def template_keys(page: str, host: str) -> list[int]:
-    """The hashes of a page's block subtrees outside its articles, each once."""
-    return list({e.key for e in site_tree(page, host)[1:] if e.tag in BLOCKS and not e.inside and e.tag != "body"})
+def subtrees(page: str, host: str) -> tuple[int, list[tuple[int, int, int]]]:
+    """The hash of a page, and hash, kind and own characters of each block subtree that tags and names leave in it.
+
+    A block's own characters are those outside the blocks it holds.
+    """
+    order = site_tree(page, host)
+    _, kept = container(order, frozenset())
+    own: dict[int, int] = {}
+    found = {}
+    for x in reversed(order):
+        if id(x) in kept:
+            own[id(x)] = sum(len(y.strip()) if isinstance(y, str) else own.get(id(y), 0) * (y.tag not in BLOCKS) for y in x.content)
+    todo = [order[0]]
+    for x in todo:
+        todo += [y for y in x.content if isinstance(y, Element) and id(y) in kept]
+        if x.tag in BLOCKS and x.tag not in ("html", "body"):
+            found[x.key] = x.key, OUTSIDE if not x.inside else TEXT if x.tag in PROSE and not x.names else BOX, own[id(x)]
+    return order[0].key, list(found.values())
 
 
 def container(order: list[Element], templates: frozenset[int]) -> tuple[str, set[int]]:
@@ -211,10 +230,12 @@ def main_text(page: str, host: str = "", templates: frozenset[int] = frozenset()
 def main_texts(pages: DataFrame, min_pages: int = 5, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Extract the main text of every page; returns ``page_id, url, text``.
 
-    Subtrees outside articles are hashed and counted per host.  Those on at least
-    ``min_pages`` pages of their host are its template and are deleted.  Only
-    hashes are counted and joined, so a host with a third of all pages is no
-    hot group.
+    Subtrees are hashed and counted per host.  Those on at least ``min_pages``
+    pages of their host are its template and are deleted.  Inside ``article`` and
+    ``main``, copies of an article recur as well.  There, only boxes go, and only
+    pages count whose text without recurring parts differs and is at least a
+    tenth of the whole.  Only hashes are counted and joined, so a host with a
+    third of all pages is no hot group.
 
     A null page counts as empty and has an empty text; a null url is a host of its
     own.  Rows that repeat an id are separate pages.  Other columns are ignored.
@@ -230,8 +251,10 @@ def main_texts(pages: DataFrame, min_pages: int = 5, id_col: str = "page_id", ur
     def hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in chunks(batch, 2):
-                keys = [template_keys(page, host) for page, host in zip(texts, part.column(1).to_pylist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(keys, pa.list_(pa.int64()))], names=["page_id", "keys"])
+                found = [subtrees(page, host) for page, host in zip(texts, part.column(1).to_pylist(), strict=True)]
+                ids = part.column(0).take(pa.array([i for i, (_, own) in enumerate(found) for _ in own], pa.int64()))
+                columns = zip(*[(page, *x) for page, own in found for x in own], strict=True) if len(ids) else [[]] * 4
+                yield pa.RecordBatch.from_arrays([ids, *(pa.array(c, pa.int64()) for c in columns)], names=["page_id", "page", "key", "kind", "size"])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -240,7 +263,23 @@ def main_texts(pages: DataFrame, min_pages: int = 5, id_col: str = "page_id", ur
                 found = pa.array([main_text(page, host, frozenset(keys or ())) for page, host, keys in given], pa.string())
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), found], names=["page_id", "url", "text"])
 
-    keys = cut_lineage(rows.select("page_id", "host", "html").mapInArrow(hash_subtrees, f"page_id {id_type}, keys array<long>").select("page_id", F.explode("keys").alias("key")))
-    recurring = keys.groupBy("key").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= min_pages).select("key")
-    own = keys.join(recurring, "key").groupBy("page_id").agg(F.collect_set("key").alias("keys"))
+    keys = cut_lineage(rows.select("page_id", "host", "html").mapInArrow(hash_subtrees, f"page_id {id_type}, page long, key long, kind long, size long"))
+    recurring = keys.groupBy("key").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= min_pages).select("key", F.lit(True).alias("recurs"))
+    inside, recurs = F.col("kind") != OUTSIDE, F.col("recurs").isNotNull()
+    rest = inside & ~recurs & (F.col("size") > 0)
+    per_page = cut_lineage(
+        keys.join(recurring, "key", "left")
+        .groupBy("page_id", "page")
+        .agg(
+            F.collect_set(F.when(recurs & (F.col("kind") == OUTSIDE), F.col("key"))).alias("outside"),
+            F.collect_set(F.when(recurs & (F.col("kind") == BOX), F.col("key"))).alias("boxes"),
+            F.sum(F.when(rest, F.shiftright("key", 20))).alias("rest"),
+            F.sum(F.when(rest, F.col("size"))).alias("rest_size"),
+            F.sum(F.when(inside, F.col("size"))).alias("size"),
+        )
+    )
+    boxes = per_page.where(F.col("rest_size") * 10 >= F.col("size")).select(F.explode("boxes").alias("key"), "rest").distinct()
+    site = boxes.groupBy("key").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= min_pages).select("key")
+    templates = per_page.select("page_id", F.explode("boxes").alias("key")).join(site, "key").select("page_id", "key")
+    own = templates.unionAll(per_page.select("page_id", F.explode("outside").alias("key"))).groupBy("page_id").agg(F.collect_set("key").alias("keys"))
     return rows.join(own, "page_id", "left").select("page_id", "url", "host", "html", "keys").mapInArrow(extract, f"page_id {id_type}, url string, text string")
