@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobscope.llm import bpe, exact_dedup, htmltext, lm, packing, quality, sharding, simhash, suffixes, topk
+from cobscope.llm import bpe, exact_dedup, filters, htmltext, lm, packing, quality, sharding, simhash, suffixes, topk, vectordups
 
 SHARDS = 8
 #: Documents that score less count as poor.
@@ -93,3 +93,13 @@ def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
     docs = _table(spark, base, "documents")
     found = lm.score_texts(docs, learn_from=~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def vector_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Vectors that nearly equal others with the same label, and the one of each group that stays."""
+    return vectordups.near_duplicate_vectors(_table(spark, base, "embeddings"), threshold=0.93)
+
+
+def filter_order_audit(spark: SparkSession, base: str) -> DataFrame:
+    """What five text filters remove in each language, in every order in which they could run."""
+    return filters.filter_audit(_table(spark, base, "documents"), _table(spark, base, "labels"))
