@@ -64,6 +64,8 @@ class Neighbours:
 
     def score(self, counts: np.ndarray) -> np.ndarray:
         """The share of label 1 among the nearest labelled texts, weighted by cosine; texts without terms get the labels' mean."""
+        if not len(self.labels):
+            return np.full(len(counts), self.prior)
         alike = self.project(counts) @ self.vectors.T
         near = np.argpartition(alike, -self.nearest, axis=1)[:, -self.nearest :] if alike.shape[1] > self.nearest else np.tile(np.arange(alike.shape[1]), (len(alike), 1))
         votes = np.maximum(np.take_along_axis(alike, near, axis=1), 0) ** 8
@@ -72,24 +74,26 @@ class Neighbours:
 
 
 def fit(counts: np.ndarray, labels: np.ndarray, dimensions: int = 48, nearest: int = 15) -> Neighbours:
-    """Weigh terms by rarity and find the latent axes of the labelled texts."""
-    rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
+    """Weigh terms by rarity and find the latent axes of the labelled texts.  Works inside ``counts``, to hold one such table only."""
+    rarity = np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))).astype(np.float32) + 1
     rarity[-1] *= REPEAT_WEIGHT
-    terms = np.log1p(counts) * rarity
+    terms = np.log1p(counts, out=counts)
+    terms *= rarity
     _, vectors = np.linalg.eigh((terms.T @ terms) if len(terms) >= TERMS else (terms @ terms.T))
     top = vectors[:, ::-1][:, :dimensions].astype(np.float32)
     axes = top if len(terms) >= TERMS else terms.T @ top
     axes = axes / np.maximum(np.linalg.norm(axes, axis=0), 1e-9)
-    model = Neighbours(rarity, axes, np.empty(0), labels.astype(np.float32), float(labels.mean()), nearest)
-    model.vectors = model.project(counts)
-    return model
+    vectors = terms @ axes
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    return Neighbours(rarity, axes, vectors, labels.astype(np.float32), float(labels.mean()), nearest)
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = 2500, id_col: str = "doc_id", text_col: str = "text") -> Neighbours:
     """Fit on at most ``sample`` labelled texts, chosen by a hash of their ids.
 
     ``labels`` has the id and a 0/1 ``label``; rows without either, and ids that
-    no text has, are left out.  Only term counts of the sample reach the driver.
+    no text has, are left out.  Only the terms that occur in the sample's texts reach
+    the driver, with their counts.  Without any labelled text, every text scores 0.5.
     """
     chosen = labels.select(F.col(id_col).alias("doc_id"), F.col("label").cast("float").alias("label")).dropna()
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample)
@@ -98,13 +102,19 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 2500, id_col: str =
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, own in chunks(batch, 1):
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([term_counts(t).tobytes() for t in own], pa.binary())], names=["label", "counts"])
-
-    rows = texts.join(F.broadcast(chosen), "doc_id").select("label", "text").mapInArrow(count, "label float, counts binary").toArrow()
-    if not rows.num_rows:
-        raise ValueError("no labelled text to learn from")
-    counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.float32).reshape(-1, TERMS)
-    return fit(counts, rows["label"].to_numpy())
+                found = [term_counts(t) for t in own]
+                places = [np.flatnonzero(c).astype(np.int32) for c in found]
+                values = [c[at] for c, at in zip(found, places, strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(places, pa.list_(pa.int32())), pa.array(values, pa.list_(pa.float32()))], names=["label", "terms", "counts"])
+
+    rows = texts.join(F.broadcast(chosen), "doc_id").select("label", "text").mapInArrow(count, "label float, terms array<int>, counts array<float>").toArrow()
+    labels = rows["label"].to_numpy()
+    if not len(labels):
+        return Neighbours(np.ones(TERMS), np.empty((TERMS, 0)), np.empty((0, 0)), labels, 0.5, 0)
+    counts = np.zeros((len(labels), TERMS), np.float32)
+    for own, places, values in zip(counts, rows["terms"], rows["counts"], strict=True):
+        own[places.values.to_numpy()] = values.values.to_numpy()
+    return fit(counts, labels)
 
 
 def quality_score(spark: SparkSession, model: Neighbours, text: Column) -> Column:
