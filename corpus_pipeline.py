@@ -15,14 +15,22 @@ from cobscope.llm.queries import MIN_QUALITY, tokenizer_file
 from cobscope.session import work_dir
 
 
-#: The column that tells rows apart, whatever their ids.
+#: The column that tells rows apart, whatever their ids; longer where the documents have such a column themselves.
 ROW = "row_key"
+#: Bytes that fifty words take at the least in running text.  Shorter passages may repeat.
+PASSAGE = 240
+
+
+def row_key(docs: DataFrame) -> str | None:
+    """The name of the column that holds the rows' keys."""
+    return max((c for c in docs.columns if c.lower().startswith(ROW)), key=len, default=None)
 
 
 def _without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """Drop the rows that ``decisions(doc_id, kept)`` does not keep; ``doc_id`` is a struct that holds the row's key."""
-    gone = decisions.where(~F.col("kept")).select(F.col("doc_id")[ROW].alias(ROW))
-    return docs.join(gone, ROW, "left_anti").select(*docs.columns)
+    key = row_key(docs)
+    gone = decisions.where(~F.col("kept")).select(F.col("doc_id")[key].alias(key))
+    return docs.join(gone, key, "left_anti").select(*docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -30,25 +38,26 @@ def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     labels = spark.read.parquet(f"{base}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     model = quality.train(docs, labels)
     good = docs.where(quality.quality_score(spark, model, F.col("text")) >= MIN_QUALITY)
-    return good.withColumn(ROW, F.monotonically_increasing_id())
+    taken = row_key(docs)
+    return good.withColumn(f"{taken}_" if taken else ROW, F.monotonically_increasing_id())
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep one row of each group of identical texts: the largest id, a null one only if there is no other."""
-    rows = docs.select(F.struct("doc_id", ROW).alias("row"), "text")
+    rows = docs.select(F.struct("doc_id", row_key(docs)).alias("row"), "text")
     return _without(docs, exact_dedup.exact_duplicates(rows, id_col="row", keep="largest"))
 
 
 def keep_one_version(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep one row of each group of near-duplicates: the smallest id, a null one only if there is no other."""
-    rows = docs.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW).alias("row"), "text")
+    rows = docs.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row_key(docs)).alias("row"), "text")
     found = simhash.near_duplicates(rows, shingle=4, distance=4, id_col="row")
     return _without(docs, found.select("doc_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Remove passages of 400 bytes and more that occur more than once, and characters that a cut leaves incomplete."""
-    found = suffixes.remove_repeats(docs, length=400, carry=tuple(docs.columns))
+    """Remove passages of some fifty words and more that occur more than once, and characters that a cut leaves incomplete."""
+    found = suffixes.remove_repeats(docs, length=PASSAGE, carry=tuple(docs.columns))
     text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
     new = {"text": F.when(F.col("n_removed") > 0, text).otherwise(F.col("carried.text"))}
     if "n_chars" in docs.columns:
