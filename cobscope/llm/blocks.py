@@ -35,14 +35,14 @@ def in_blocks(rows: DataFrame, keys: list[str], order: list[str], size: int) ->
     return found.drop("at")
 
 
-def spread_hot(rows: DataFrame, groups: DataFrame, total: int, by: str) -> tuple[DataFrame, DataFrame]:
+def spread_hot(rows: DataFrame, groups: DataFrame, by: str) -> tuple[DataFrame, DataFrame]:
     """Add a column ``part`` to both sides of a join on ``print``, so that no task gets all rows of a hot key.
 
-    ``groups`` has few rows for each ``print`` and says in ``copies`` how many
-    of the ``total`` rows belong to it.  Rows of hot keys are dealt by column ``by``,
-    and their groups are repeated for every part.  Only hot keys are broadcast.
+    ``groups`` has few rows for each ``print``.  Rows of hot keys are dealt by
+    column ``by``, and their groups are repeated for every part.  Only hot keys are broadcast.
     """
-    hot = F.broadcast(groups.where(F.col("copies") * HOT > total).select("print").distinct().withColumn("parts", F.lit(PARTS)))
+    counts = rows.groupBy("print").agg(F.count(F.lit(1)).alias("copies"))
+    hot = F.broadcast(counts.where(F.col("copies") * HOT > rows.count()).select("print", F.lit(PARTS).alias("parts")))
     parts = F.coalesce("parts", F.lit(1))
     dealt = rows.join(hot, "print", "left").withColumn("part", F.pmod(F.xxhash64(by), parts).cast("int"))
     repeated = groups.join(hot, "print", "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))

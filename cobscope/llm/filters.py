@@ -36,7 +36,7 @@ def later_copies(rows: DataFrame) -> DataFrame:
     every task before the shuffle, and texts with very many copies are spread.
     """
     texts = rows.groupBy("print", "text").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    left, right = spread_hot(rows, texts, rows.count(), "id")
+    left, right = spread_hot(rows, texts, "id")
     left, right = left.alias("l"), right.alias("r")
     same = [F.col(f"l.{c}") == F.col(f"r.{c}") for c in ("print", "part", "text")]
     return left.join(right, [*same, F.col("r.least") < F.col("l.id")], "left_semi")

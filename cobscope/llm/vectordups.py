@@ -200,9 +200,9 @@ def near_duplicate_vectors(
     links = found.groupBy("kind").agg(F.sum("links").alias("links"))
     rooted = kinds.join(links, "kind", "left").join(trees, "kind", "left").withColumn("root", F.coalesce("root", "kind"))
     leasts = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    known = rooted.join(leasts, "root").select("print", "group", "v", "copies", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    left, right = spread_hot(usable, known, usable.count(), "id")
-    linked = left.join(right.drop("copies"), ["print", "part", "group", "v"]).select("id", "n_links", "component_id")
+    known = rooted.join(leasts, "root").select("print", "group", "v", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    left, right = spread_hot(usable, known, "id")
+    linked = left.join(right, ["print", "part", "group", "v"]).select("id", "n_links", "component_id")
     rest = rows.where(~F.col("fit")).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     kept = F.col("id").eqNullSafe(F.col("component_id"))
     return linked.unionAll(rest).select(F.col("id").alias(id_col), "n_links", "component_id", kept.alias("kept"))
