@@ -17,8 +17,8 @@ from cobscope.session import cut_lineage
 BUCKET, ANCHORS = 4096, 512
 #: Coordinates of an anchor whose feasible ranges are intersected.
 FOCUS = 3
-#: Blocks of anchors whose best scores so far a task remembers.
-REMEMBERED = 64
+#: Blocks of anchors whose best rows so far a task holds back.
+HELD = 16
 LONG = (-(2**63), 2**63 - 1)
 
 
@@ -72,27 +72,24 @@ def whole_products(vectors: np.ndarray, anchor: np.ndarray, exact: bool) -> np.n
     return np.clip(whole(vectors) @ whole(anchor), *LONG).astype(np.int64)
 
 
-def best_in_ranges(bucket: Bucket, anchor_id: int, label: int, anchor: np.ndarray, ranges: list[dict], best: list[list[int]], k: int, same: bool) -> Iterator[tuple[int, int, int]]:
-    """The ``k`` best ``(range, id, score)`` of a bucket for every range of scores; ``best`` has the scores found before."""
-    open_ranges = [(n, r["low"], r["high"]) for n, r in enumerate(ranges) if r["low"] <= r["high"]]
+def add_best(bucket: Bucket, anchor_id: int, label: int, anchor: np.ndarray, ranges: list[dict], best: list[list[tuple[int, int]]], k: int, same: bool) -> None:
+    """Bring ``best``, the ``k`` best ``(score, -id)`` found so far in every range of scores, up to date with a bucket."""
+    open_ranges = [(n, max(r["low"], best[n][-1][0]) if len(best[n]) == k else r["low"], r["high"]) for n, r in enumerate(ranges)]
+    open_ranges = [r for r in open_ranges if r[1] <= r[2]]
     if not open_ranges:
         return
     exact = len(anchor) * bucket.greatest * float(np.abs(anchor).max(initial=0)) < 2**53
-    floor = min(max(low, best[n][-1] if len(best[n]) == k else low) for n, low, _ in open_ranges)
+    floor = min(low for _, low, _ in open_ranges)
     rows = bucket.candidates(anchor, floor) if exact and len(anchor) else np.arange(len(bucket.ids))
     rows = rows[((bucket.labels[rows] == label) == same) & (bucket.ids[rows] != anchor_id)]
     scores = whole_products(bucket.vectors[rows], anchor, exact)
     for n, low, high in open_ranges:
-        if len(best[n]) == k:
-            low = max(low, best[n][-1])
         inside = np.flatnonzero((scores >= low) & (scores <= high))
         if len(inside) > k:
             least = np.partition(scores[inside], -k)[-k]
             inside = inside[scores[inside] >= least]
         inside = inside[np.lexsort((bucket.ids[rows[inside]], ~scores[inside]))][:k]
-        found = scores[inside].tolist()
-        best[n] = heapq.nlargest(k, best[n] + found)
-        yield from zip([n] * len(found), bucket.ids[rows[inside]].tolist(), found, strict=True)
+        best[n] = heapq.nlargest(k, best[n] + list(zip(scores[inside].tolist(), (-bucket.ids[rows[inside]]).tolist(), strict=True)))
 
 
 def _members(rows: pa.ListScalar, scale: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -109,25 +106,27 @@ def _search(anchors: DataFrame, buckets: DataFrame, k: int, same: bool, scale: i
     parts as there are shuffle partitions, and each part gets all blocks of anchors.
     """
 
+    def results(held: list[tuple[int, list[dict], list]]) -> Iterator[pa.RecordBatch]:
+        found = [(anchor, r["key"], r["key_score"], -other, score) for anchor, ranges, best in held for r, own in zip(ranges, best, strict=True) for score, other in own]
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], names=["anchor_id", "key", "key_score", "id", "score"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remembered: dict[int, list[list[list[int]]]] = {}
+        held: dict[int, list[tuple[int, list[dict], list]]] = {}
         current, bucket = None, None
         for batch in batches:
             for number, block, asked, rows in zip(*(batch.column(c) for c in ("bucket", "block", "anchors", "rows")), strict=True):
                 if number.as_py() != current:
                     current, bucket = number.as_py(), Bucket(*_members(rows, scale))
                 ids, labels, vectors = _members(asked, scale)
-                ranges = asked.values.field("ranges").to_pylist()
-                if block.as_py() not in remembered:
-                    if len(remembered) >= REMEMBERED:
-                        remembered.clear()
-                    remembered[block.as_py()] = [[[] for _ in r] for r in ranges]
-                found = []
-                for i, best in enumerate(remembered[block.as_py()]):
-                    for n, other, score in best_in_ranges(bucket, int(ids[i]), int(labels[i]), vectors[i], ranges[i], best, k, same):
-                        found.append((int(ids[i]), ranges[i][n]["key"], ranges[i][n]["key_score"], other, score))
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], names=["anchor_id", "key", "key_score", "id", "score"])
+                if block.as_py() not in held:
+                    if len(held) >= HELD:
+                        yield from results(held.pop(next(iter(held))))
+                    held[block.as_py()] = [(i, r, [[] for _ in r]) for i, r in zip(ids.tolist(), asked.values.field("ranges").to_pylist(), strict=True)]
+                for (anchor_id, ranges, best), label, vector in zip(held[block.as_py()], labels.tolist(), vectors, strict=True):
+                    add_best(bucket, anchor_id, label, vector, ranges, best, k, same)
+        for own in held.values():
+            yield from results(own)
 
     tasks = int(anchors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = in_blocks(anchors, ["size"], ["id"], ANCHORS).select("size", "block", F.col("rows").alias("anchors"), F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))).alias("part"))
