@@ -36,10 +36,16 @@ from cobscope.sources.corpus import corpus_sources
 SCAN_GLOB = "*.cbl"
 
 
-def _lines(spark: SparkSession, base_dir: str, keep_layout: bool = False) -> DataFrame:
+def _plain(spark: SparkSession, base_dir: str, keep_layout: bool = False) -> DataFrame:
+    """Numbered lines of the corpus, for jobs that need no labels."""
     return tables.corpus_lines(spark, base_dir, keep_layout=keep_layout)
 
 
+def _lines(spark: SparkSession, base_dir: str, keep_layout: bool = False) -> DataFrame:
+    """Numbered and labelled lines of the corpus, written once for all that the job does with them."""
+    return blocks.store_labelled(_plain(spark, base_dir, keep_layout))
+
+
 # Sources -------------------------------------------------------------------
 
 def source_ingest_job(spark, base_dir):
@@ -80,17 +86,17 @@ def corpus_sources_job(spark, base_dir):
 
 
 def source_lines_job(spark, base_dir):
-    return _lines(spark, base_dir)
+    return _plain(spark, base_dir)
 
 
 # Segments and blocks --------------------------------------------------------
 
 def marker_lines_job(spark, base_dir):
-    return segments.marker_lines(_lines(spark, base_dir), tables.table(spark, base_dir, "search_markers"))
+    return segments.marker_lines(_plain(spark, base_dir), tables.table(spark, base_dir, "search_markers"))
 
 
 def line_ranges_job(spark, base_dir):
-    return segments.line_ranges(_lines(spark, base_dir), tables.table(spark, base_dir, "range_requests"))
+    return segments.line_ranges(_plain(spark, base_dir), tables.table(spark, base_dir, "range_requests"))
 
 
 def division_spans_job(spark, base_dir):
@@ -186,7 +192,7 @@ def io_statements_job(spark, base_dir):
 
 
 def perform_targets_job(spark, base_dir):
-    return statements.perform_targets(_lines(spark, base_dir))
+    return statements.perform_targets(_plain(spark, base_dir))
 
 
 def procedure_summary_job(spark, base_dir):
@@ -198,7 +204,7 @@ def corpus_verb_frequency_job(spark, base_dir):
 
 
 def top_performed_paragraphs_job(spark, base_dir):
-    return statements.top_performed_paragraphs(_lines(spark, base_dir))
+    return statements.top_performed_paragraphs(_plain(spark, base_dir))
 
 
 def file_open_modes_job(spark, base_dir):
@@ -279,16 +285,20 @@ def perform_cycles_job(spark, base_dir):
 
 # The online estate --------------------------------------------------------------
 
+def _online(spark: SparkSession, base_dir: str) -> DataFrame:
+    return blocks.store_labelled(tables.online_corpus_lines(spark, base_dir))
+
+
 def goto_targets_job(spark, base_dir):
-    return transfers.goto_targets(tables.online_corpus_lines(spark, base_dir))
+    return transfers.goto_targets(_online(spark, base_dir))
 
 
 def call_graph_job(spark, base_dir):
-    return transfers.call_graph(tables.online_corpus_lines(spark, base_dir))
+    return transfers.call_graph(_online(spark, base_dir))
 
 
 def cics_commands_job(spark, base_dir):
-    return online.cics_commands(tables.online_corpus_lines(spark, base_dir))
+    return online.cics_commands(_online(spark, base_dir))
 
 
 # Quality, metrics, duplicates ---------------------------------------------------
@@ -298,11 +308,11 @@ def malformed_sources_job(spark, base_dir):
 
 
 def long_line_check_job(spark, base_dir):
-    return quality.long_line_check(_lines(spark, base_dir, keep_layout=True))
+    return quality.long_line_check(_plain(spark, base_dir, keep_layout=True))
 
 
 def sequence_number_check_job(spark, base_dir):
-    return quality.sequence_number_check(_lines(spark, base_dir, keep_layout=True))
+    return quality.sequence_number_check(_plain(spark, base_dir, keep_layout=True))
 
 
 def program_metrics_job(spark, base_dir):
@@ -318,11 +328,11 @@ def approx_distinct_names_job(spark, base_dir):
 
 
 def exact_duplicate_sources_job(spark, base_dir):
-    return duplicates.exact_duplicate_sources(_lines(spark, base_dir))
+    return duplicates.exact_duplicate_sources(_plain(spark, base_dir))
 
 
 def near_duplicate_programs_job(spark, base_dir):
-    return duplicates.near_duplicate_programs(_lines(spark, base_dir))
+    return duplicates.near_duplicate_programs(_plain(spark, base_dir))
 
 
 # Labels and inventory -----------------------------------------------------------
@@ -373,7 +383,7 @@ def control_flow_report_job(spark, base_dir):
 
 
 def line_attributes_job(spark, base_dir):
-    return reports.line_attributes(_lines(spark, base_dir))
+    return reports.line_attributes(_plain(spark, base_dir))
 
 
 # Incremental maintenance ---------------------------------------------------------

@@ -1,121 +1,76 @@
 """EXEC and EVALUATE blocks, and embedded-SQL declare sections.
 
-Block rule, applied per source with windows only (no driver-side pairing):
-
-1. ``sentence_no`` counts earlier lines whose stmt ends with a period; a
-   period ends every open COBOL scope, so an unclosed block cannot swallow
-   the rest of the source.
-2. Within ``(source_id, sentence_no)``: ``s`` is the running sum of
-   ``opens - closes`` and ``depth = s - least(0, running min of s)``, which
-   cancels stray closers.
-3. ``before`` is the previous line's depth (0 on the sentence's first line).
-   A line is in a block when ``before > 0`` or it opens one.
-4. ``block_no`` counts, per source from 1, opening lines with ``before = 0``;
-   nested blocks stay inside their outer one.  A block is closed when its
-   last line has depth 0.
+A block starts on a line that opens one outside any other and ends where its
+depth returns to 0; blocks inside it belong to it.  A period ends every open
+block, so an unclosed one cannot swallow the rest of the source; it ends with its
+sentence and does not count as closed.  Blocks are numbered per source from 1.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from cobscope.functions import patterns as P
-from cobscope.functions.columns import has, rx
-from cobscope.operators.segments import before_here, up_to_here, with_divisions
+from cobscope.functions.columns import has
+from cobscope.operators.chunks import KINDS, block_labels, chunk_labels, value_at, with_chunk
+from cobscope.operators.segments import division_labels
+from cobscope.session import work_dir
 
 
+def annotate(lines: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """Add divisions, DATA sections, declare-section state and both kinds of blocks.
 
-def by_sentence():
-    return Window.partitionBy("source_id", "sentence_no").orderBy("line_no")
-
-
-def sentence_so_far():
-    return by_sentence().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
+    ``<kind>_block`` is the number of the block that a line belongs to, and
+    ``<kind>_closed`` whether the line closes it.  ``labels`` are the chunks'
+    labels if they are known already.  Idempotent: an already annotated table
+    is returned unchanged.
+    """
+    if "declare_state" in lines.columns:
+        return lines
+    lines = lines.drop("division", "section")
+    placed = with_chunk(lines).join(chunk_labels(lines) if labels is None else labels, ["source_id", "chunk"])
+    blocks = [c for kind in KINDS for c in block_labels(kind)]
+    return placed.select(*lines.columns, *division_labels(), value_at("declares").alias("declare_state"), *blocks)
 
-KINDS = {
-    "exec": (P.EXEC_OPEN, P.EXEC_CLOSE),
-    "eval": (P.EVALUATE_OPEN, P.EVALUATE_CLOSE),
-}
 
+def store_labelled(lines: DataFrame) -> DataFrame:
+    """Write numbered lines and their chunks' labels once, and return the annotated lines as they read back.
 
-def with_blocks(lines: DataFrame) -> DataFrame:
-    """Add per-kind block columns: ``<kind>_opens``, ``<kind>_closes``,
-    ``<kind>_depth``, ``<kind>_block`` (block_no, null outside blocks)."""
-    ends = has("stmt", P.SENTENCE_END).cast("int")
-    df = lines.withColumn(
-        "sentence_no", F.coalesce(F.sum(ends).over(before_here()), F.lit(0))
-    )
-    for kind, (opener, closer) in KINDS.items():
-        df = df.withColumn(f"{kind}_opens", has("stmt", opener).cast("int")).withColumn(
-            f"{kind}_closes", has("stmt", closer).cast("int")
-        )
-    for kind in KINDS:
-        df = df.withColumn(
-            f"{kind}_s", F.sum(F.col(f"{kind}_opens") - F.col(f"{kind}_closes")).over(sentence_so_far())
-        )
-    for kind in KINDS:
-        low = F.least(F.lit(0), F.min(f"{kind}_s").over(sentence_so_far()))
-        df = df.withColumn(f"{kind}_depth", F.col(f"{kind}_s") - low)
-    for kind in KINDS:
-        df = df.withColumn(
-            f"{kind}_before", F.lag(f"{kind}_depth", 1, 0).over(by_sentence())
-        )
-    for kind in KINDS:
-        starts = (F.col(f"{kind}_opens") == 1) & (F.col(f"{kind}_before") == 0)
-        df = df.withColumn(f"{kind}_starts", starts.cast("int"))
-    for kind in KINDS:
-        in_block = (F.col(f"{kind}_before") > 0) | (F.col(f"{kind}_opens") == 1)
-        number = F.sum(f"{kind}_starts").over(up_to_here()).cast("int")
-        df = df.withColumn(f"{kind}_block", F.when(in_block, number))
-    helper = [f"{k}_{c}" for k in KINDS for c in ("s", "before", "starts")]
-    return df.drop(*helper)
+    Jobs that combine several extractors then decode, number and label the
+    corpus once, and each extractor reads only the columns it needs.
+    """
+    spark = lines.sparkSession
+    out = work_dir(spark, "labelled-lines")
+    lines.write.parquet(f"{out}/lines")
+    stored = spark.read.parquet(f"{out}/lines")
+    chunk_labels(stored).write.parquet(f"{out}/labels")
+    return annotate(stored, spark.read.parquet(f"{out}/labels"))
 
 
-def annotate(lines: DataFrame) -> DataFrame:
-    """Divisions, DATA sections, declare-section state and both block kinds.
-
-    Idempotent: an already annotated table is returned unchanged.
-    """
-    if "declare_state" in lines.columns:
-        return lines
-    labelled = with_blocks(with_divisions(lines))
-    state = F.last(rx("stmt", P.DECLARE_MARKER), ignorenulls=True).over(up_to_here())
-    return labelled.withColumn("declare_state", state)
-
-
-def block_rows(annotated: DataFrame, kind: str) -> DataFrame:
-    """One row per block of ``kind``: block_no, division, start/end line, closed."""
-    blk = f"{kind}_block"
-    return (
-        annotated.where(F.col(blk).isNotNull())
-        .groupBy("source_id", blk)
-        .agg(
-            F.min_by("division", "line_no").alias("division"),
-            F.min("line_no").alias("start_line"),
-            F.max("line_no").alias("end_line"),
-            (F.max_by(f"{kind}_depth", "line_no") == 0).alias("closed"),
-        )
-        .withColumnRenamed(blk, "block_no")
-    )
+def holds_marker() -> Column:
+    """True for a line with EXEC or END-EXEC."""
+    return has("stmt", P.EXEC_OPEN) | has("stmt", P.EXEC_CLOSE)
 
 
 def exec_blocks(lines: DataFrame) -> DataFrame:
     """``source_id, block_no, division, start_line, end_line, closed`` per EXEC block."""
-    return block_rows(annotate(lines), "exec").select(
-        "source_id", "block_no", "division", "start_line", "end_line", "closed"
+    inside = annotate(lines).where(F.col("exec_block").isNotNull())
+    return inside.groupBy("source_id", F.col("exec_block").alias("block_no")).agg(
+        F.min_by("division", "line_no").alias("division"),
+        F.min("line_no").alias("start_line"),
+        F.max("line_no").alias("end_line"),
+        F.max("exec_closed").alias("closed"),
     )
 
 
 def evaluate_blocks(lines: DataFrame) -> DataFrame:
     """Each outermost EVALUATE block with its text, both ends included, LF-joined."""
-    annotated = annotate(lines).where(F.col("eval_block").isNotNull())
-    grouped = annotated.groupBy("source_id", F.col("eval_block").alias("block_no")).agg(
+    inside = annotate(lines).where(F.col("eval_block").isNotNull())
+    grouped = inside.groupBy("source_id", F.col("eval_block").alias("block_no")).agg(
         F.min("line_no").alias("start_line"),
         F.max("line_no").alias("end_line"),
-        (F.max_by("eval_depth", "line_no") == 0).alias("closed"),
+        F.max("eval_closed").alias("closed"),
         F.sort_array(F.collect_list(F.struct("line_no", "content"))).alias("body"),
     )
     return grouped.select(
@@ -148,7 +103,7 @@ def unclosed_blocks(lines: DataFrame) -> DataFrame:
             .agg(
                 F.min("line_no").alias("start_line"),
                 F.max("line_no").alias("end_line"),
-                (F.max_by(f"{kind}_depth", "line_no") == 0).alias("closed"),
+                F.max(f"{kind}_closed").alias("closed"),
                 F.min_by("content", "line_no").alias("first_content"),
             )
             .where(~F.col("closed"))

@@ -22,16 +22,11 @@ def file_catalog(lines: DataFrame) -> DataFrame:
 
     An entry runs from its SELECT line to the line before the next SELECT or
     the end of ENVIRONMENT; each clause is its first match on the entry's
-    lines.  The entry number is a running count in the same window pass that
-    labels divisions, and the grouping reuses that partitioning.
+    lines.  Only lines of ENVIRONMENT are numbered by entry.
     """
-    labelled = with_divisions(lines)
-    env = F.col("division") == "ENVIRONMENT"
-    select_name = F.when(env, rx("stmt", P.SELECT))
-    entries = labelled.withColumn("select_name", select_name).withColumn(
-        "entry", F.count("select_name").over(up_to_here())
-    )
-    in_entry = entries.where(env & (F.col("entry") > 0))
+    env = with_divisions(lines).where(F.col("division") == "ENVIRONMENT")
+    entries = env.withColumn("select_name", rx("stmt", P.SELECT)).withColumn("entry", F.count("select_name").over(up_to_here()))
+    in_entry = entries.where(F.col("entry") > 0)
     key = F.when(~has("stmt", P.ALTERNATE_WORD), rx("stmt", P.RECORD_KEY))
     clauses = in_entry.select(
         "source_id",

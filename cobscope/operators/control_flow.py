@@ -15,7 +15,8 @@ from pyspark.sql.window import Window
 from cobscope.functions import patterns as P
 from cobscope.operators.blocks import annotate
 from cobscope.functions.columns import has, rx
-from cobscope.operators.segments import up_to_here, with_divisions
+from cobscope.operators.chunks import carry_forward
+from cobscope.operators.segments import with_divisions
 from cobscope.operators.statements import perform_targets, with_perform
 from cobscope.session import cut_lineage
 
@@ -58,8 +59,7 @@ def paragraph_catalog(lines: DataFrame) -> DataFrame:
 def procedure_lines_with_owner(lines: DataFrame) -> DataFrame:
     """PROCEDURE lines with ``from_line`` and ``from_name`` of the header that owns each; null before the first."""
     proc = _header_columns(_procedure_lines(lines))
-    header = F.when(F.col("hdr_name").isNotNull(), F.struct("line_no", "hdr_name"))
-    owned = proc.withColumn("_header", F.last(header, ignorenulls=True).over(up_to_here()))
+    owned = carry_forward(proc, "if(hdr_name is not null, struct(line_no, hdr_name), null)", "_header")
     return (
         owned.withColumn("from_line", F.col("_header.line_no"))
         .withColumn("from_name", F.col("_header.hdr_name"))
@@ -110,7 +110,7 @@ def _nodes(lines: DataFrame) -> DataFrame:
     tagged = proc.join(spans, (proc.source_id == spans.source_id) & (proc.line_no == spans.hdr_line), "left").select(
         proc.source_id, proc.line_no, proc.stops, spans.ordinal
     )
-    tagged = tagged.withColumn("owner", F.last("ordinal", ignorenulls=True).over(up_to_here()))
+    tagged = carry_forward(tagged, "ordinal", "owner")
     stops = tagged.where(F.col("owner").isNotNull()).groupBy("source_id", F.col("owner").alias("ordinal")).agg(
         F.max(F.col("stops").cast("int")).alias("stops")
     )

@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from cobscope.functions import patterns as P
 from cobscope.functions.columns import all_matches, rx, sub, trim_blanks
-from cobscope.operators.blocks import annotate
+from cobscope.operators.blocks import annotate, holds_marker
 from cobscope.operators.catalogs import stored_name
 
 
@@ -63,8 +63,7 @@ def sql_cursors(lines: DataFrame) -> DataFrame:
 
 def text_without_markers() -> Column:
     """The code of a line in an EXEC block without EXEC, its following word and END-EXEC."""
-    marker = (F.col("exec_opens") == 1) | (F.col("exec_closes") == 1)
-    return trim_blanks(F.when(marker, sub("code", P.EXEC_STRIP, "")).otherwise(F.col("code")))
+    return trim_blanks(F.when(holds_marker(), sub("code", P.EXEC_STRIP, "")).otherwise(F.col("code")))
 
 
 def sql_statements(lines: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def cics_commands(lines: DataFrame) -> DataFrame:
         .agg(
             F.min("line_no").alias("line_no"),
             F.min_by("stmt", "line_no").alias("opening"),
-            (F.max_by("exec_depth", "line_no") == 0).alias("closed"),
+            F.max("exec_closed").alias("closed"),
             F.sort_array(F.collect_list(F.struct("line_no", text.alias("text")))).alias("parts"),
         )
         .where(has("opening", P.EXEC_CICS))

@@ -65,7 +65,7 @@ def malformed_sources(corpus: DataFrame, lines: DataFrame) -> DataFrame:
         closed = (
             annotated.where(F.col(blk).isNotNull())
             .groupBy("source_id", blk)
-            .agg((F.max_by(f"{kind}_depth", "line_no") == 0).alias("closed"))
+            .agg(F.max(f"{kind}_closed").alias("closed"))
         )
         unclosed.append(
             closed.where(~F.col("closed"))

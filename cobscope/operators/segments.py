@@ -2,21 +2,17 @@
 
 Labels are forward fills over each source's lines in ``line_no`` order: a line
 belongs to the division (or DATA section) of the last header at or before it.
-All windows are partitioned by ``source_id`` first, so one shuffle serves every
-label and the grouped spans that follow reuse its partitioning.
+They are found chunk by chunk (see ``chunks.py``), never for a whole source at once.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cobscope.functions import patterns as P
-from cobscope.functions.columns import count_if, rx
-
+from cobscope.functions.columns import count_if
+from cobscope.operators.chunks import chunk_labels, value_at, with_chunk
 
 
 def by_line():
@@ -34,18 +30,12 @@ def before_here():
     return by_line().rowsBetween(Window.unboundedPreceding, -1)
 
 
-# Maximum number of markers broadcast to every task by ``marker_lines``.
+# Markers in one group of ``marker_lines``.
 MARKER_GROUP = 10_000
 # Lines per bucket in the range join of ``line_ranges``.
 RANGE_BUCKET = 1024
 
 
-def division_header(stmt="stmt"):
-    """The division word of a header line (ID reported as IDENTIFICATION), else null."""
-    word = rx(stmt, P.DIVISION)
-    return F.regexp_replace(word, "^ID$", "IDENTIFICATION")
-
-
 def with_divisions(lines: DataFrame) -> DataFrame:
     """Add ``division`` (null before the first header) and ``section`` (DATA only).
 
@@ -54,15 +44,16 @@ def with_divisions(lines: DataFrame) -> DataFrame:
     """
     if "division" in lines.columns and "section" in lines.columns:
         return lines
-    header = F.when(F.col("stmt").contains(" DIVISION"), division_header())
-    staged = lines.withColumn("_division_header", header)
-    division = F.last("_division_header", ignorenulls=True).over(up_to_here())
-    labelled = staged.withColumn("division", division).drop("_division_header")
-    section_header = F.when(F.col("division") == "DATA", rx("stmt", P.SECTION))
-    section = F.last(section_header, ignorenulls=True).over(up_to_here())
-    return labelled.withColumn(
-        "section", F.when(F.col("division") == "DATA", section)
-    )
+    labels = chunk_labels(lines).select("source_id", "chunk", "divisions", "sections")
+    placed = with_chunk(lines).join(labels, ["source_id", "chunk"])
+    return placed.select(*lines.columns, *division_labels())
+
+
+def division_labels() -> list:
+    """``division`` and ``section`` of a line that is joined to its chunk's labels."""
+    division = value_at("divisions")
+    section = F.when(division == "DATA", value_at("sections"))
+    return [division.alias("division"), section.alias("section")]
 
 
 def spans(labelled: DataFrame, label: str) -> DataFrame:
@@ -98,17 +89,16 @@ def division_line_counts(lines_with_layout: DataFrame) -> DataFrame:
 def marker_lines(lines: DataFrame, markers: DataFrame, group: int = MARKER_GROUP) -> DataFrame:
     """Every line whose raw content contains a marker substring (case-sensitive).
 
-    Markers are broadcast in groups of at most ``group`` and each task tests its
-    own lines against every group, so no broadcast grows with the marker table.
+    Markers are packed into groups of about ``group`` by a hash of their id.
+    Every line meets each group once, as one row, and is tested against it there, so
+    no broadcast row grows with the marker table and lines are never shuffled.
     """
-    m = markers.select(F.col("marker_id").cast("int").alias("marker_id"), "marker")
-    place = F.row_number().over(Window.orderBy("marker_id", "marker")) - 1
-    numbered = m.withColumn("marker_group", F.floor(place / group))
-    found = [
-        lines.join(F.broadcast(numbered.where(F.col("marker_group") == i)), F.instr(F.col("content"), F.col("marker")) > 0)
-        for i in range(max(1, -(-m.count() // group)))
-    ]
-    return reduce(DataFrame.unionAll, found).select("source_id", "line_no", "marker_id", "marker", "content")
+    groups = max(1, -(-markers.count() // group))
+    packed = markers.select(F.col("marker_id").cast("int").alias("marker_id"), "marker", F.pmod(F.xxhash64("marker_id"), F.lit(groups)).cast("int").alias("marker_group"))
+    packed = packed.groupBy("marker_group").agg(F.collect_list(F.struct("marker_id", "marker")).alias("markers"))
+    met = lines.withColumn("marker_group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).join(F.broadcast(packed), "marker_group")
+    found = F.filter("markers", lambda m: F.contains(F.col("content"), m["marker"]))
+    return met.select("source_id", "line_no", "content", F.inline(found)).select("source_id", "line_no", "marker_id", "marker", "content")
 
 
 def line_ranges(lines: DataFrame, ranges: DataFrame) -> DataFrame:

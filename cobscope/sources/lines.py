@@ -61,11 +61,11 @@ def with_stmt(df: DataFrame, code: str = "code", out: str = "stmt") -> DataFrame
     return df.withColumn(out, F.upper(trim_blanks(sub(uncommented, P.BLANKS, " "))))
 
 
-def source_lines(sources: DataFrame, keep_layout: bool = False) -> DataFrame:
-    """One row per line of every source: ``source_id, line_no, content, code, stmt``.
+def numbered_lines(sources: DataFrame) -> DataFrame:
+    """One row per line of every source: ``source_id, layout, line_no, content``.
 
-    ``sources`` needs ``source_id`` and ``text``; a ``layout`` column ('fixed'
-    or 'free') is used when present and derived from the text otherwise.
+    A ``layout`` column ('fixed' or 'free') is used when present and derived
+    from the text otherwise.
     """
     with_arr = sources.select(
         "source_id",
@@ -74,23 +74,16 @@ def source_lines(sources: DataFrame, keep_layout: bool = False) -> DataFrame:
     )
     if "layout" not in sources.columns:
         with_arr = with_arr.withColumn("layout", layout_of(F.col("arr")))
-    exploded = with_arr.select(
-        "source_id", "layout", F.posexplode("arr").alias("line_no", "content")
-    )
-    code = code_text(F.col("content"), F.col("layout"))
-    out = exploded.select(
-        "source_id",
-        F.col("line_no").cast("int").alias("line_no"),
-        "content",
-        code.alias("code"),
-        *(["layout"] if keep_layout else []),
-    )
-    out = with_stmt(out)
-    cols = ["source_id", "line_no", "content", "code", "stmt"] + (["layout"] if keep_layout else [])
-    return out.select(*cols)
+    return with_arr.select("source_id", "layout", F.posexplode("arr").alias("line_no", "content"))
+
 
+def normalized_lines(numbered: DataFrame, keep_layout: bool = False) -> DataFrame:
+    """Add ``code`` and ``stmt`` to numbered lines."""
+    layout = ["layout"] if keep_layout else []
+    out = with_stmt(numbered.select("source_id", "line_no", "content", code_text(F.col("content"), F.col("layout")).alias("code"), *layout))
+    return out.select("source_id", "line_no", "content", "code", "stmt", *layout)
 
-def is_comment(lines_with_layout: DataFrame) -> Column:
-    """Comment test for a line table that carries ``layout``."""
-    return comment_flag(F.col("content"), F.col("layout"))
 
+def source_lines(sources: DataFrame, keep_layout: bool = False) -> DataFrame:
+    """One row per line of every source: ``source_id, line_no, content, code, stmt``."""
+    return normalized_lines(numbered_lines(sources), keep_layout)

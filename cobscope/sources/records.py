@@ -10,6 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from cobscope.functions import patterns as P
+from cobscope.sources.lines import layout_of, split_lines
+
+# Record numbers in a chunk of ``member_lines``.
+CHUNK = 4096
 
 
 def kept_records(records: DataFrame) -> DataFrame:
@@ -64,6 +71,40 @@ def records_to_sources(records: DataFrame) -> DataFrame:
     )
 
 
+def member_lines(records: DataFrame) -> DataFrame:
+    """``source_id, layout, line_no, content`` of every member, as if its text were assembled and split.
+
+    Cards are kept, split and counted in chunks of record numbers.  A window over
+    one row for each chunk says at which line it starts, so no row or window
+    holds a whole member.  A card is one line, or more where it holds line breaks
+    itself; a member's empty last card adds none.
+    """
+    member = ["library", "member"]
+    placed = records.withColumn("chunk", F.expr(f"record_no div {CHUNK}")).repartition(*member, "chunk")
+    kept = placed.groupBy(*member, "chunk", "record_no").agg(F.max(F.struct("loaded_at", "card")).alias("k"))
+    # A card's own line end and the one between cards are one if they make up CR LF.
+    card = F.coalesce("k.card", F.lit(""))
+    cards = kept.select(*member, "chunk", "record_no", card.alias("card")).withColumn("parts", F.split(F.regexp_replace("card", "\\r\\z", ""), P.LINE_BREAK, -1))
+    chunks = cards.groupBy(*member, "chunk").agg(
+        F.sum(F.size("parts")).alias("n_lines"), F.max("record_no").alias("last_record"), F.max(layout_of(F.col("parts"))).alias("layout")
+    )
+    in_order = Window.partitionBy(*member).orderBy("chunk")
+    starts = chunks.select(
+        *member,
+        "chunk",
+        F.coalesce(F.sum("n_lines").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("chunk_line"),
+        F.when(F.lead("chunk").over(in_order).isNull(), F.col("last_record")).alias("last_record"),
+        # 'free' is the greater of the two layouts, and one free line makes a member free.
+        F.max("layout").over(Window.partitionBy(*member)).alias("layout"),
+    )
+    earlier = Window.partitionBy(*member, "chunk").orderBy("record_no").rowsBetween(Window.unboundedPreceding, -1)
+    counted = cards.withColumn("card_line", F.coalesce(F.sum(F.size("parts")).over(earlier), F.lit(0)))
+    joined = counted.join(starts, [*member, "chunk"])
+    parts = F.when(F.col("record_no") == F.col("last_record"), split_lines(F.col("card"))).otherwise(F.col("parts"))
+    lines = joined.select(member_source_id(F.col("library"), F.col("member")).alias("source_id"), "layout", (F.col("chunk_line") + F.col("card_line")).alias("first"), F.posexplode(parts).alias("at", "content"))
+    return lines.select("source_id", "layout", (F.col("first") + F.col("at")).cast("int").alias("line_no"), "content")
+
+
 def record_gaps(records: DataFrame) -> DataFrame:
     """Per member: missing record numbers, corrected records, repeats and null cards."""
     per_record = records.groupBy("library", "member", "record_no").agg(

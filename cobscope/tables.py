@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cobscope.sources.corpus import corpus_sources
-from cobscope.sources.lines import source_lines
+from cobscope.sources.landing import source_ingest
+from cobscope.sources.lines import normalized_lines, numbered_lines
+from cobscope.sources.records import member_lines
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -33,16 +35,16 @@ def corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     return corpus_sources(listing(spark, base_dir), records(spark, base_dir))
 
 
-def corpus_lines(spark: SparkSession, base_dir: str, keep_layout: bool = False) -> DataFrame:
-    """Numbered lines of the whole corpus.
+def _numbered(listing: DataFrame, records: DataFrame, keep_layout: bool = False) -> DataFrame:
+    files = numbered_lines(source_ingest(listing).select("source_id", "text"))
+    return normalized_lines(files.unionByName(member_lines(records)), keep_layout)
+
 
-    The layout is derived from the same split that numbers the lines, so each
-    text is split once.
-    """
-    return source_lines(corpus(spark, base_dir).select("source_id", "text"), keep_layout=keep_layout)
+def corpus_lines(spark: SparkSession, base_dir: str, keep_layout: bool = False) -> DataFrame:
+    """Numbered lines of the whole corpus; card records become lines without being assembled into texts."""
+    return _numbered(listing(spark, base_dir), records(spark, base_dir), keep_layout)
 
 
 def online_corpus_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Numbered lines of the whole corpus with the members of the online libraries."""
-    both = corpus_sources(listing(spark, base_dir), all_records(spark, base_dir))
-    return source_lines(both.select("source_id", "text"))
+    return _numbered(listing(spark, base_dir), all_records(spark, base_dir))

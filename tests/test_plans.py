@@ -38,8 +38,8 @@ def test_no_python_evaluation(spark, data_dir, name):
 
 def test_line_numbering_needs_no_extra_shuffle(spark, data_dir):
     from cobscope import tables
+    from cobscope.sources.lines import source_lines
 
-    base = f"{data_dir}/sf0.001"
-    corpus_plan = _plan(tables.corpus(spark, base))
-    lines_plan = _plan(tables.corpus_lines(spark, base))
+    corpus = tables.corpus(spark, f"{data_dir}/sf0.001")
+    corpus_plan, lines_plan = _plan(corpus), _plan(source_lines(corpus))
     assert lines_plan.count("Exchange") == corpus_plan.count("Exchange")
