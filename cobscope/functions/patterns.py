@@ -136,3 +136,18 @@ CALL_LATER = r" CALL $"
 # The first line of an online command, and a note at the end of a line of code; group 1 is what stands before it.
 EXEC_CICS = r"(?:^| )EXEC CICS(?: |$)"
 CODE_NOTE = r"""^((?:'[^']*'|"[^"]*"|[^*]|\*(?!>))*+)\*>.*$"""
+
+# Lines that bring in another source; group 1 is its name.  INCLUDE counts inside EXEC blocks only.
+COPY = r"(?:^| )COPY ([\w-]+)"
+INCLUDE = r"(?:^| )INCLUDE ([\w-]+)"
+# What follows REPLACING on such a line of code, and one pair of pseudo-texts in it.
+REPLACING_WORD = r" REPLACING(?: |$)"
+REPLACING = r"(?i)[ \t]REPLACING[ \t]+(.*)$"
+REPLACED_PAIR = r"(?i)==((?:(?!==).)*+)==[ \t]+BY[ \t]+==((?:(?!==).)*+)=="
+
+# The data item that a REDEFINES clause overlays.
+REDEFINES = r" REDEFINES ([\w-]+)"
+# Storage of an item; group 1 is the word.
+STORAGE = r" (COMP(?:UTATIONAL)?(?:-[1-5])?|BINARY|PACKED-DECIMAL|DISPLAY)(?:[ .]|$)"
+# Both bounds of OCCURS: group 1 is the lower one of 'n TO m', group 2 the other.
+OCCURS_BOUNDS = r"(?:^| )OCCURS (?:(\d+) TO )?(\d+)"

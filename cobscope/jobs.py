@@ -16,10 +16,12 @@ from cobscope.operators import (
     blocks,
     catalogs,
     control_flow,
+    copybooks,
     duplicates,
     embedded_sql,
     fields,
     labels,
+    layouts,
     metrics,
     online,
     quality,
@@ -301,6 +303,24 @@ def cics_commands_job(spark, base_dir):
     return online.cics_commands(_online(spark, base_dir))
 
 
+# Programs with their copy members --------------------------------------------------
+
+def copybook_expansion_job(spark, base_dir):
+    return copybooks.copybook_expansion(_online(spark, base_dir), tables.online_corpus_names(spark, base_dir))
+
+
+def _expanded(spark: SparkSession, base_dir: str) -> DataFrame:
+    return blocks.store_labelled(copybooks.as_lines(copybook_expansion_job(spark, base_dir)))
+
+
+def record_layouts_job(spark, base_dir):
+    return layouts.record_layouts(_expanded(spark, base_dir))
+
+
+def redefines_overlays_job(spark, base_dir):
+    return layouts.redefines_overlays(_expanded(spark, base_dir))
+
+
 # Quality, metrics, duplicates ---------------------------------------------------
 
 def malformed_sources_job(spark, base_dir):

@@ -230,8 +230,8 @@ def picture_profile(lines: DataFrame) -> DataFrame:
     )
 
 
-def field_hierarchy(lines: DataFrame) -> DataFrame:
-    """Parent, depth and qualified path of every DATA item by level number.
+def item_tree(lines: DataFrame) -> DataFrame:
+    """``source_id, section, line_no, level, name, chain`` of every DATA item, ``chain`` being its groups from the record down.
 
     A node's parent is the nearest earlier node of the same section with a
     smaller level, not looking past the nearest earlier root (01 or 77).  For
@@ -276,8 +276,12 @@ def field_hierarchy(lines: DataFrame) -> DataFrame:
             F.struct(c.getField("line").alias("top"), F.concat(acc.getField("chain"), F.array(c)).alias("chain")),
         ).otherwise(acc),
     ).getField("chain")
-    out = scanned.select("source_id", "line_no", "level", "name", chain.alias("chain"))
-    return out.select(
+    return scanned.select("source_id", "section", "line_no", "level", "name", chain.alias("chain"))
+
+
+def field_hierarchy(lines: DataFrame) -> DataFrame:
+    """Parent, depth and qualified path of every DATA item by level number."""
+    return item_tree(lines).select(
         "source_id",
         "line_no",
         "level",

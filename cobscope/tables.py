@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cobscope.sources.corpus import corpus_sources
 from cobscope.sources.landing import source_ingest
 from cobscope.sources.lines import normalized_lines, numbered_lines
-from cobscope.sources.records import member_lines
+from cobscope.sources.records import member_lines, member_source_id
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -48,3 +49,10 @@ def corpus_lines(spark: SparkSession, base_dir: str, keep_layout: bool = False)
 def online_corpus_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Numbered lines of the whole corpus with the members of the online libraries."""
     return _numbered(listing(spark, base_dir), all_records(spark, base_dir))
+
+
+def online_corpus_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``source_id, origin`` of every source in the corpus with the online libraries, without assembling texts."""
+    files = source_ingest(listing(spark, base_dir)).select("source_id", F.lit("file").alias("origin"))
+    members = all_records(spark, base_dir).select(member_source_id(F.col("library"), F.col("member")).alias("source_id")).distinct()
+    return files.unionByName(members.withColumn("origin", F.lit("library")))
