@@ -14,6 +14,8 @@ from cobscope.session import cut_lineage
 #: Segments at each resolution, from coarse to fine.
 LEVELS = (1, 4, 16)
 BLOCK_ROWS = 4096
+#: Groups of candidate blocks that are searched side by side.
+PARTS = 64
 
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -83,7 +85,7 @@ def _pack(rows: DataFrame, scale: int) -> DataFrame:
     return rows.mapInArrow(run, "size long, ids binary, vectors binary")
 
 
-def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024, id_col: str = "vec_id", vector_col: str = "embedding", parts: int = PARTS) -> DataFrame:
     """The ``k`` vectors with the highest inner products for every query; returns ``query_id, rank, vec_id, score``.
 
     Components are turned into whole numbers, ``floor(scale * x)``, so scores are
@@ -92,6 +94,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, scal
     Both sides are packed into blocks of some thousand vectors and every query
     block meets every other block once; a block passes on its ``k`` best for each
     query only.  Vectors of other lengths than the query's are no candidates.
+    Candidate blocks are dealt into ``parts`` groups and queries are sent to each,
+    so vectors that all have one length still spread over that many tasks.
 
     Rows whose id or vector is null, or whose vector holds null or non-finite
     components, take no part.  Rows that repeat an id are candidates of their
@@ -113,8 +117,10 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, scal
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*best, strict=True)], names=["query_id", "vec_id", "score"])
 
     asked = valid(queries).groupBy("id").agg(F.max("v").alias("v"))
-    few = cut_lineage(_pack(asked, scale)).select("size", F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"))
-    many = _pack(valid(vectors), scale).select("size", F.col("ids").alias("c_ids"), F.col("vectors").alias("c_vectors"))
-    best = many.join(few, "size").mapInArrow(search, "query_id long, vec_id long, score long")
+    everywhere = F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")
+    few = cut_lineage(_pack(asked, scale)).select("size", everywhere, F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"))
+    dealt = F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int").alias("part")
+    many = _pack(valid(vectors), scale).select("size", dealt, F.col("ids").alias("c_ids"), F.col("vectors").alias("c_vectors"))
+    best = many.join(few, ["size", "part"]).mapInArrow(search, "query_id long, vec_id long, score long")
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
