@@ -9,6 +9,8 @@ checkpoint folder and return what reads back.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cobscope import tables
@@ -20,6 +22,7 @@ from cobscope.operators import (
     duplicates,
     embedded_sql,
     fields,
+    impact,
     labels,
     layouts,
     metrics,
@@ -36,6 +39,8 @@ from cobscope.sources.corpus import corpus_sources
 
 # File-name pattern of the source-scan job: COBOL programs in lower case.
 SCAN_GLOB = "*.cbl"
+# From when on sources count as changed, unless the caller says otherwise.
+CHANGED_SINCE = datetime(2026, 7, 1, tzinfo=timezone.utc)
 
 
 def _plain(spark: SparkSession, base_dir: str, keep_layout: bool = False) -> DataFrame:
@@ -321,6 +326,12 @@ def redefines_overlays_job(spark, base_dir):
     return layouts.redefines_overlays(_expanded(spark, base_dir))
 
 
+def change_impact_job(spark, base_dir, since=CHANGED_SINCE):
+    """Everything to rebuild or retest because of sources that changed at or after ``since``."""
+    changed = impact.changed_sources(tables.listing(spark, base_dir), tables.all_records(spark, base_dir), since)
+    return impact.change_impact(changed, _online(spark, base_dir), tables.online_corpus_names(spark, base_dir))
+
+
 # Quality, metrics, duplicates ---------------------------------------------------
 
 def malformed_sources_job(spark, base_dir):
