@@ -70,8 +70,20 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def learn_vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
-    """Gather the bounded part of the word counts that every task needs."""
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toArrow()
+    """Gather the bounded part of the word counts that every task needs.
+
+    Words are first counted by the number of binary digits of their frequency.
+    That tells from which frequency on there are enough words, so only those are
+    ranked, and the ranking task does not get a share of rare words from every other.
+    """
+    digits = counts.groupBy(F.length(F.bin("n")).alias("digits")).agg(F.count(F.lit(1)).alias("words")).collect()
+    least, found = 0, 0
+    for row in sorted(digits, reverse=True):
+        found += row.words
+        if found >= KNOWN_WORDS:
+            least = 1 << (row.digits - 1)
+            break
+    top = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toArrow()
     known = dict(zip(top["word"].to_pylist(), top["n"].to_pylist(), strict=True))
     last = F.substring("word", -1, 1)
     group = F.lit(0)

@@ -219,3 +219,12 @@ def test_empty_table(spark, codec):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert not exact_dedup.exact_duplicates(none).count() + sharding.assign_shards(none, 8).count() + simhash.near_duplicates(none).count()
     assert not suffixes.remove_repeats(none).count() + bpe.encode_texts(none, codec).count() + lm.score_texts(none, F.lit(True)).count()
+
+
+@pytest.mark.parametrize("known", [1, 7, 40, 500])
+def test_known_words_are_the_most_frequent(spark, monkeypatch, known):
+    monkeypatch.setattr(lm, "KNOWN_WORDS", known)
+    counts = [(f"w{i}".encode(), 2 ** (i % 7) + i % 3) for i in range(100)]
+    found = lm.learn_vocabulary(spark.createDataFrame(counts, "word binary, n long"), 5)
+    assert list(found.counts.items()) == sorted(counts, key=lambda c: (-c[1], c[0]))[:known]
+    assert found.tokens == sum(n for _, n in counts) + 5
