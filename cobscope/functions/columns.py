@@ -51,11 +51,6 @@ def drop_words(col: Column | str, words: Iterable[str]) -> Column:
     return F.array_join(kept, " ")
 
 
-def holds_word(text: Column | str, word: Column | str) -> Column:
-    """True when ``word`` occurs in ``text`` delimited by the start, the end or spaces."""
-    return F.array_contains(F.split(_c(text), " "), _c(word))
-
-
 def is_true(col: Column) -> Column:
     """Null-safe truth test: null counts as false."""
     return F.coalesce(col, F.lit(False))

@@ -44,11 +44,6 @@ def item_name(stmt: Column | str = "stmt") -> Column:
     return F.when(has(word, P.UNNAMED_WORD), F.lit("FILLER")).otherwise(word)
 
 
-def picture_of(stmt: Column | str = "stmt") -> Column:
-    token = rx(stmt, P.PICTURE)
-    return F.nullif(F.regexp_replace(token, r"\.$", ""), F.lit(""))
-
-
 def category_of(picture: Column) -> Column:
     first = F.substring(picture, 1, 1)
     expr = None
@@ -57,19 +52,6 @@ def category_of(picture: Column) -> Column:
     return expr
 
 
-def usage_of(stmt: Column | str = "stmt") -> Column:
-    word = rx(stmt, P.USAGE)
-    suffix = F.regexp_extract(word, r"-([1-5])$", 1)
-    expr = F.when(word.isNull(), F.lit(None).cast("string"))
-    for digit, label in USAGE_FORMS.items():
-        expr = expr.when(suffix == digit, F.lit(label))
-    return expr.otherwise(F.lit(BINARY_FORM))
-
-
-def value_of(code: Column | str = "code", stmt: Column | str = "stmt") -> Column:
-    return F.when(has(stmt, P.VALUE_WORD), rx(code, P.VALUE_CLAUSE))
-
-
 def item_attributes(df: DataFrame) -> DataFrame:
     """Add the item attributes of each line: ``level, name, picture, category, usage, value``.
 

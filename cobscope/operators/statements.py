@@ -47,10 +47,6 @@ def with_verb_parts(df: DataFrame) -> DataFrame:
     return df.drop("_arith_body", "_io_body")
 
 
-def verb_part_columns(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if c.startswith("_rest_")]
-
-
 def _arithmetic_struct(verb: str, connectives: list[str]):
     rest = F.col(f"_rest_{verb}")
     has_giving = F.instr(rest, " GIVING ") > 0
