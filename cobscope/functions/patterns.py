@@ -151,3 +151,14 @@ REDEFINES = r" REDEFINES ([\w-]+)"
 STORAGE = r" (COMP(?:UTATIONAL)?(?:-[1-5])?|BINARY|PACKED-DECIMAL|DISPLAY)(?:[ .]|$)"
 # Both bounds of OCCURS: group 1 is the lower one of 'n TO m', group 2 the other.
 OCCURS_BOUNDS = r"(?:^| )OCCURS (?:(\d+) TO )?(\d+)"
+
+# A statement that moves values between data items: from its verb to the next such verb or the end of the line.
+_FLOW_VERB = r"(?<![\w-])(?:MOVE|ADD|SUBTRACT|MULTIPLY|DIVIDE|COMPUTE)(?![\w-])"
+FLOW_STATEMENT = rf"{_FLOW_VERB}(?:(?!{_FLOW_VERB}).)*+"
+# The words between what such a statement uses and what it sets.
+GIVING_WORD = r"(?<![\w-])GIVING(?![\w-])"
+FLOW_WORD = r"(?<![\w-])(?:TO|FROM|BY|INTO)(?![\w-])"
+# The first host variable of an INTO target; group 1 is its name.
+HOST_VARIABLE = r"^:([\w-]+)"
+# The start of a file's description in the FILE section; group 1 is the file.
+FILE_DESCRIPTION = r"^FD ([\w-]+)"

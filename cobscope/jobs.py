@@ -25,6 +25,7 @@ from cobscope.operators import (
     impact,
     labels,
     layouts,
+    lineage,
     metrics,
     online,
     quality,
@@ -326,6 +327,10 @@ def redefines_overlays_job(spark, base_dir):
     return layouts.redefines_overlays(_expanded(spark, base_dir))
 
 
+def field_lineage_job(spark, base_dir):
+    return lineage.field_lineage(_expanded(spark, base_dir))
+
+
 def change_impact_job(spark, base_dir, since=CHANGED_SINCE):
     """Everything to rebuild or retest because of sources that changed at or after ``since``."""
     changed = impact.changed_sources(tables.listing(spark, base_dir), tables.all_records(spark, base_dir), since)
