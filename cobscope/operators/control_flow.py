@@ -231,43 +231,71 @@ def dead_paragraphs(lines: DataFrame) -> DataFrame:
     )
 
 
+def _reach_labels(edges: DataFrame) -> DataFrame:
+    """``source_id, node, before, after``: the least node that reaches each one, and the least that it reaches.
+
+    Both spread at once, along the edges and against them.  In each pass only
+    nodes whose label became smaller pass it on.
+    """
+    ways = edges.selectExpr("source_id", "inline(array(struct(false as back, src as node, dst as next), struct(true as back, dst as node, src as next)))")
+    ways = cut_lineage(ways)
+    place = ["source_id", "back", "node"]
+    labels = ways.select(*place, F.col("node").alias("label"), F.lit(True).alias("changed")).distinct()
+    while not labels.where("changed").isEmpty():
+        sent = labels.where("changed").join(ways, place).select("source_id", "back", F.col("next").alias("node"), "label", F.lit(None).cast("int").alias("old"))
+        known = labels.select(*place, "label", F.col("label").alias("old"))
+        least = known.unionByName(sent).groupBy(*place).agg(F.min("label").alias("label"), F.max("old").alias("old"))
+        labels = cut_lineage(least.select(*place, "label", (F.col("label") < F.col("old")).alias("changed")))
+    sides = [F.max(F.when(F.col("back") == back, F.col("label"))).alias(name) for name, back in (("before", False), ("after", True))]
+    return labels.groupBy("source_id", "node").agg(*sides)
+
+
+def edges_on_cycles(edges: DataFrame) -> DataFrame:
+    """The edges ``source_id, src, dst`` that lie on a cycle: those inside a strongly connected component.
+
+    Edges from a node that nothing leads to, or to one that leads nowhere, go
+    first, again and again.  All nodes of a cycle are reached from the same nodes
+    and reach the same ones, so an edge between nodes with different labels goes
+    too.  Once all labels agree, the least node of each part left reaches all of
+    the part and is reached from all of it, so the part is one component.
+    """
+    edges = cut_lineage(edges)
+    left = edges.count()
+    while left:
+        before = left
+        led_to = edges.select("source_id", F.col("dst").alias("src")).distinct()
+        leading = edges.select("source_id", F.col("src").alias("dst")).distinct()
+        edges = cut_lineage(edges.join(led_to, ["source_id", "src"], "left_semi").join(leading, ["source_id", "dst"], "left_semi"))
+        left = edges.count()
+        if left == before:
+            labels = cut_lineage(_reach_labels(edges))
+            at_src, at_dst = (labels.withColumnRenamed("node", end) for end in ("src", "dst"))
+            same = edges.join(at_src, ["source_id", "src"]).join(at_dst, ["source_id", "dst", "before", "after"])
+            edges = cut_lineage(same.select("source_id", "src", "dst"))
+            left = edges.count()
+            if left == before:
+                break
+    return edges
+
+
 def perform_cycles(lines: DataFrame) -> DataFrame:
     """Headers that perform themselves directly or through others, with the shortest cycle.
 
-    Edges that cannot lie on a cycle go first: those from a header that nothing
-    performs or to one that performs nothing, again and again until none is left.
-    What remains is searched breadth first over PERFORM edges only (no
-    fall-through); each pass extends only the pairs first reached in the one
-    before, and a pair is kept once, at its shortest length.
+    Only PERFORM edges on cycles are searched (no fall-through), breadth first
+    from every header at once.  Each pass extends the pairs first reached in the
+    one before, and a header's search ends when it gets back to itself.
     """
     lines = annotate(lines)
     nodes = cut_lineage(_nodes(lines))
-    e = cut_lineage(_perform_edges(lines, nodes))
-    left = e.count()
-    while left:
-        performed = e.select("source_id", F.col("dst").alias("src")).distinct()
-        performing = e.select("source_id", F.col("src").alias("dst")).distinct()
-        e = cut_lineage(e.join(performed, ["source_id", "src"], "left_semi").join(performing, ["source_id", "dst"], "left_semi"))
-        before, left = left, e.count()
-        if left == before:
-            break
-    seen = e.select("source_id", F.col("src").alias("start"), F.col("dst").alias("cur"), F.lit(1).alias("len"))
-    seen = cut_lineage(seen)
-    frontier = seen
+    e = edges_on_cycles(_perform_edges(lines, nodes))
+    seen = cut_lineage(e.select("source_id", F.col("src").alias("start"), F.col("dst").alias("cur"), F.lit(1).alias("len")))
     length = 1
-    while True:
+    while not (latest := seen.where(F.col("len") == length)).isEmpty():
         length += 1
-        step = (
-            frontier.join(e.withColumnRenamed("src", "cur"), ["source_id", "cur"])
-            .select("source_id", "start", F.col("dst").alias("cur"))
-            .distinct()
-        )
-        fresh = step.join(seen, ["source_id", "start", "cur"], "left_anti").withColumn("len", F.lit(length))
-        fresh = cut_lineage(fresh)
-        if fresh.limit(1).count() == 0:
-            break
-        seen = cut_lineage(seen.unionByName(fresh))
-        frontier = fresh
+        closed = latest.where(F.col("start") == F.col("cur")).select("source_id", "start")
+        further = latest.join(closed, ["source_id", "start"], "left_anti").join(e.withColumnRenamed("src", "cur"), ["source_id", "cur"])
+        step = further.select("source_id", "start", F.col("dst").alias("cur"), F.lit(length).alias("len"))
+        seen = cut_lineage(seen.unionByName(step).groupBy("source_id", "start", "cur").agg(F.min("len").alias("len")))
     cycles = seen.where(F.col("start") == F.col("cur")).select(
         "source_id", F.col("start").alias("ordinal"), F.col("len").cast("int").alias("cycle_length")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from helpers import sources_df
 
 from cobscope.operators import control_flow, online, transfers
@@ -115,6 +117,19 @@ def test_cycles_behind_long_chains(spark):
     assert {(r["name"], r["cycle_length"]) for r in found} == {("C", 2), ("D", 2)}
 
 
+def test_edges_on_cycles_join_nodes_that_reach_each_other(spark):
+    rng = random.Random(4)
+    edges = {(f"S{s}", rng.randrange(30), rng.randrange(30)) for s in range(6) for _ in range(20 + 5 * s)}
+    reach = set(edges)
+    while more := {(s, a, d) for s, a, b in reach for t, c, d in edges if (s, b) == (t, c)} - reach:
+        reach |= more
+    want = {(s, a, b) for s, a, b in edges if (s, b, a) in reach or a == b}
+    between = {(s, a, b) for s, a, b in edges - want if (s, a, a) in reach and (s, b, b) in reach}
+    assert want and between
+    found = control_flow.edges_on_cycles(spark.createDataFrame(sorted(edges), "source_id string, src int, dst int"))
+    assert sorted(tuple(r) for r in found.select("source_id", "src", "dst").collect()) == sorted(want)
+
+
 def test_ingest_writes_sources_and_quarantine(spark, tmp_path):
     from datetime import datetime
 
