@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+from datetime import datetime, timezone
+
 import pytest
 from helpers import sources_df
 from pyspark.sql import functions as F
 
-from cobscope.operators import blocks, catalogs, control_flow, embedded_sql, fields, statements
+from cobscope.operators import blocks, catalogs, control_flow, embedded_sql, fields, quality, statements
+from cobscope.plans import reports
 from cobscope.session import cut_lineage
+from cobscope.sources.landing import source_diff_lines
 from cobscope.sources.lines import source_lines
 
 PROGRAM = """IDENTIFICATION DIVISION.
@@ -82,6 +87,12 @@ OF_THE_PROGRAM = {
         ("DEAD-PARA", "DEAD-TOO", None, 1, True, True),
     },
     control_flow.dead_paragraphs: {(41, "DEAD-PARA", False, 2), (43, "DEAD-TOO", True, 3)},
+    reports.control_flow_report: {
+        *(("PERFORM", n, n, target, thru, None, None) for n, target, thru in [
+            (23, "MAIN-PARA", None), (28, "STEP-A", "STEP-B"), (29, "STEP-A", "STEP-B"), (30, "NOWHERE", None), (42, "DEAD-TOO", None),
+        ]),
+        ("EVALUATE", 40, 40, None, None, False, "    EVALUATE TOTAL."),
+    },
 }
 OF_THE_ESTATE = {
     # Statements, sources, and statements inside EXEC blocks.
@@ -127,3 +138,35 @@ def test_report_of_the_estate(lines, report):
 @pytest.mark.parametrize("report", WITH_CORPUS, ids=lambda f: f.__name__)
 def test_report_on_stored_names(lines, stored, report):
     assert _rows(report(lines, stored)) == WITH_CORPUS[report]
+
+
+def test_malformed_sources(spark):
+    whole = "ID DIVISION.\nPROGRAM-ID. P.\nENVIRONMENT DIVISION.\nDATA DIVISION.\nPROCEDURE DIVISION.\n"
+    texts = {
+        "whole": whole,
+        "empty": "",
+        "plain": "NO PROGRAM\n",
+        "unnamed": whole.replace("PROGRAM-ID. P.", ""),
+        "turned": "PROCEDURE DIVISION.\nDATA DIVISION.\n",
+        "open": whole + "EXEC SQL A.\nEXEC SQL B.\nEVALUATE C.\nEXEC SQL D END-EXEC.\n",
+    }
+    corpus = sources_df(spark, list(texts.items()), layout="free")
+    assert _rows(quality.malformed_sources(corpus, source_lines(corpus))) == {
+        ("empty", "empty", 1),
+        ("plain", "no_division", 1),
+        ("unnamed", "no_program_id", 1),
+        ("turned", "missing_division", 2),
+        ("turned", "division_order", 1),
+        ("open", "unclosed_exec", 2),
+        ("open", "unclosed_evaluate", 1),
+    }
+
+
+def test_lines_changed_between_deliveries(spark):
+    day = [datetime(2026, 1, n, tzinfo=timezone.utc) for n in range(1, 5)]
+    texts = [(0, b"A\nA\nB\n"), (0, b"A\nA\nB\n"), (1, b""), (1, b"X\0"), (2, b"B\r\nA\r\nC\r\nC"), (3, b"B\nA\nC\nC\n")]
+    rows = [("/p", day[n], len(text), bytearray(text)) for n, text in texts] + [("/once", day[0], 1, bytearray(b"A"))]
+    listing = spark.createDataFrame(rows, "path string, modified_at timestamp, length bigint, content binary")
+    found = source_diff_lines(listing).withColumns({c: F.dayofmonth(c) for c in ("modified_at", "previous_modified_at")})
+    digest = [hashlib.sha256(text).hexdigest() for _, text in texts]
+    assert _rows(found) == {("/p", 3, digest[4], 1, 2, 1, 4), ("/p", 4, digest[5], 3, 0, 0, 4)}
