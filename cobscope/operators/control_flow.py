@@ -1,25 +1,28 @@
 """PROCEDURE control flow: paragraphs, the PERFORM graph, reachability and cycles.
 
-Graphs are per source but are processed for all sources at once as edge
-tables keyed by ``source_id``.  Iterative algorithms are joins repeated until
-a fixed point, with lineage cut by checkpoints, so no source's graph is ever
-gathered into one task or onto the driver.
+Lines become a small table of headers and PERFORM ranges first.  Of these, each
+program's graph is one row of numbers, and tasks search many such rows, so the
+number of jobs does not depend on how deeply paragraphs perform each other.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from cobscope.functions import patterns as P
 from cobscope.operators.blocks import annotate
 from cobscope.functions.columns import has, rx
 from cobscope.operators.chunks import carry_forward
+from cobscope.operators.graphs import components, shortest_cycles, steps_from_entry
 from cobscope.operators.segments import with_divisions
-from cobscope.operators.statements import perform_targets, with_perform
+from cobscope.operators.statements import with_perform
 from cobscope.session import cut_lineage
 
+
 def _procedure_lines(lines: DataFrame) -> DataFrame:
     return with_divisions(lines).where(F.col("division") == "PROCEDURE")
 
@@ -67,22 +70,29 @@ def procedure_lines_with_owner(lines: DataFrame) -> DataFrame:
     )
 
 
-def _performs_with_owner(lines: DataFrame) -> DataFrame:
-    """PERFORM rows on PROCEDURE lines with the header that owns the line."""
-    return (
-        with_perform(procedure_lines_with_owner(lines))
-        .where(F.col("perform_target").isNotNull())
-        .select(
-            "source_id", "line_no", "from_line", "from_name", F.col("perform_target").alias("target"), F.col("perform_thru").alias("thru")
-        )
-    )
+def _marks(lines: DataFrame) -> DataFrame:
+    """PROCEDURE lines that are a header, perform something or end the run, with the header that owns each.
+
+    Stored, since all that follows needs these few lines only.
+    """
+    proc = with_perform(_header_columns(_procedure_lines(lines).select("source_id", "line_no", "stmt")))
+    marks = proc.withColumn("stops", has("stmt", P.RUN_STOP)).drop("stmt")
+    marks = cut_lineage(marks.where(F.col("hdr_name").isNotNull() | F.col("perform_target").isNotNull() | F.col("stops")))
+    owned = carry_forward(marks, "if(hdr_name is not null, struct(line_no, hdr_name), null)", "_header")
+    return cut_lineage(owned.withColumn("from_line", F.col("_header.line_no")).withColumn("from_name", F.col("_header.hdr_name")).drop("_header"))
+
+
+def _performs(marks: DataFrame) -> DataFrame:
+    """PERFORM rows with the header that owns the line."""
+    target, thru = F.col("perform_target").alias("target"), F.col("perform_thru").alias("thru")
+    return marks.where(F.col("perform_target").isNotNull()).select("source_id", "line_no", "from_line", "from_name", target, thru)
 
 
 def perform_graph_edges(lines: DataFrame) -> DataFrame:
     """Who performs whom: one row per source, from_name, target and thru, with counts."""
-    lines = annotate(lines)
-    performs = _performs_with_owner(lines)
-    names = paragraph_catalog(lines).select("source_id", "name").distinct()
+    marks = _marks(lines)
+    performs = _performs(marks)
+    names = marks.where(F.col("hdr_name").isNotNull()).select("source_id", F.col("hdr_name").alias("name")).distinct()
     grouped = performs.groupBy("source_id", "from_name", "target", "thru").agg(
         F.count(F.lit(1)).cast("bigint").alias("performs")
     )
@@ -100,23 +110,14 @@ def perform_graph_edges(lines: DataFrame) -> DataFrame:
     )
 
 
-def _nodes(lines: DataFrame) -> DataFrame:
+def _nodes(marks: DataFrame) -> DataFrame:
     """Headers with ordinal, kind, the end of their section and fall-through stop flag."""
-    cat = paragraph_catalog(lines)
-    proc = _procedure_lines(lines).select("source_id", "line_no", has("stmt", P.RUN_STOP).alias("stops"))
-    # Stop flags per header: join lines to the header span that holds them,
-    # by forward-filling the header ordinal over PROCEDURE lines.
-    spans = cat.select("source_id", F.col("line_no").alias("hdr_line"), "ordinal")
-    tagged = proc.join(spans, (proc.source_id == spans.source_id) & (proc.line_no == spans.hdr_line), "left").select(
-        proc.source_id, proc.line_no, proc.stops, spans.ordinal
-    )
-    tagged = carry_forward(tagged, "ordinal", "owner")
-    stops = tagged.where(F.col("owner").isNotNull()).groupBy("source_id", F.col("owner").alias("ordinal")).agg(
-        F.max(F.col("stops").cast("int")).alias("stops")
-    )
-    nodes = cat.join(stops, ["source_id", "ordinal"], "left").withColumn(
-        "stops", F.coalesce(F.col("stops"), F.lit(0)) == 1
+    order = Window.partitionBy("source_id").orderBy("line_no")
+    headers = marks.where(F.col("hdr_name").isNotNull()).select(
+        "source_id", "line_no", F.col("hdr_name").alias("name"), F.col("hdr_kind").alias("kind"), (F.row_number().over(order) - 1).alias("ordinal")
     )
+    stops = marks.where(F.col("stops") & F.col("from_line").isNotNull()).select("source_id", F.col("from_line").alias("line_no"), F.lit(True).alias("stops"))
+    nodes = headers.join(stops.distinct(), ["source_id", "line_no"], "left").withColumn("stops", F.coalesce("stops", F.lit(False)))
     # End ordinal of a section: the header before the next SECTION header.
     by_ord = Window.partitionBy("source_id").orderBy(F.desc("ordinal")).rowsBetween(
         Window.unboundedPreceding, -1
@@ -128,14 +129,14 @@ def _nodes(lines: DataFrame) -> DataFrame:
     ).withColumn("last_ord", last_ord)
 
 
-def _perform_edges(lines: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``source_id, src, dst`` ordinals of the PERFORM edges (ranges expanded).
+def _perform_ranges(marks: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``source_id, src, first, last``: the ordinals that each PERFORM joins, ``first`` to ``last`` being its range.
 
-    The edges start at the header that owns the line, also where its name is
+    The ranges start at the header that owns the line, also where its name is
     repeated; a target or thru name means the first header so named.  A section
     named as target or as the end of a range runs to its last paragraph.
     """
-    performs = _performs_with_owner(lines).where(F.col("from_line").isNotNull())
+    performs = _performs(marks).where(F.col("from_line").isNotNull())
     end = F.when(F.col("kind") == "SECTION", F.col("section_end")).otherwise(F.col("ordinal"))
     first = nodes.groupBy("source_id", "name").agg(F.min(F.struct("ordinal", end.alias("end"))).alias("n"))
     src = nodes.select("source_id", F.col("line_no").alias("from_line"), F.col("ordinal").alias("src"))
@@ -143,64 +144,60 @@ def _perform_edges(lines: DataFrame, nodes: DataFrame) -> DataFrame:
     thr = first.select("source_id", F.col("name").alias("thru"), F.col("n").alias("h"))
     e = performs.join(src, ["source_id", "from_line"]).join(tgt, ["source_id", "target"]).join(thr, ["source_id", "thru"], "left")
     last = F.when(F.col("h.ordinal") > F.col("t.ordinal"), F.greatest("h.end", "t.end")).otherwise(F.col("t.end"))
-    ranges = e.select("source_id", "src", F.col("t.ordinal").alias("first"), last.alias("last")).distinct()
-    return ranges.select("source_id", "src", F.explode(F.sequence("first", "last")).alias("dst")).distinct()
+    return e.select("source_id", "src", F.col("t.ordinal").alias("first"), last.alias("last")).distinct()
+
+
+def _by_program(rows: DataFrame, columns: list[str], name: str) -> DataFrame:
+    """One row for each source: the given whole numbers of all its rows, one after another."""
+    numbers = F.array(*[F.col(c).cast("int") for c in columns])
+    return rows.groupBy("source_id").agg(F.flatten(F.collect_list(numbers)).alias(name))
+
+
+def _pairs(*names: str) -> T.ArrayType:
+    return T.ArrayType(T.StructType([T.StructField(n, T.IntegerType()) for n in names]))
+
 
+@F.pandas_udf(T.ArrayType(T.IntegerType()))
+def _steps(headers: pd.Series, chain_end: pd.Series, ranges: pd.Series) -> pd.Series:
+    found = [steps_from_entry(n, k, [] if r is None else r.reshape(-1, 3).tolist()) for n, k, r in zip(headers, chain_end, ranges, strict=True)]
+    return pd.Series(found, dtype=object)
 
-def _chain(nodes: DataFrame) -> DataFrame:
-    """Headers reached by fall-through from the entry: ordinals 0..k, k the first stop."""
-    first_stop = nodes.where(F.col("stops")).groupBy("source_id").agg(F.min("ordinal").alias("k"))
-    n = nodes.join(first_stop, "source_id", "left")
-    end = F.coalesce(F.col("k"), F.col("last_ord"))
-    return n.where(F.col("ordinal") <= end).select("source_id", "ordinal")
 
+@F.pandas_udf(_pairs("src", "dst"))
+def _on_cycles(edges: pd.Series) -> pd.Series:
+    def kept(pairs: list[list[int]]) -> list[dict[str, int]]:
+        part = components(pairs)
+        return [{"src": a, "dst": b} for a, b in pairs if part[a] == part[b]]
 
-def _shortest_from_entry(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    return pd.Series([kept(e.reshape(-1, 2).tolist()) for e in edges], dtype=object)
+
+
+@F.pandas_udf(_pairs("ordinal", "cycle_length"))
+def _cycles(edges: pd.Series) -> pd.Series:
+    found = [shortest_cycles(e.reshape(-1, 2).tolist()) for e in edges]
+    return pd.Series([[{"ordinal": a, "cycle_length": n} for a, n in f.items()] for f in found], dtype=object)
+
+
+def _shortest_from_entry(nodes: DataFrame, ranges: DataFrame) -> DataFrame:
     """``source_id, ordinal, dist`` for headers reachable from ordinal 0.
 
-    Alternates two relaxations until nothing improves: along the fall-through
-    chain (a running minimum of ``dist - ordinal``, one window pass) and
-    across PERFORM edges (one join).  The loop count follows the PERFORM
-    nesting depth, not the chain length.
+    Control falls through from the entry up to the first header that ends the run.
     """
-    chain = _chain(nodes).withColumn("in_chain", F.lit(True))
-    dist = nodes.where(F.col("ordinal") == 0).select("source_id", "ordinal", F.lit(0).alias("dist"))
-    dist = cut_lineage(dist)
-    while True:
-        # Chain relaxation: dist(j) = min over chain i <= j of dist(i) + j - i.
-        c = chain.join(dist, ["source_id", "ordinal"], "left")
-        w = Window.partitionBy("source_id").orderBy("ordinal").rowsBetween(Window.unboundedPreceding, 0)
-        best = F.min(F.col("dist") - F.col("ordinal")).over(w) + F.col("ordinal")
-        via_chain = c.select("source_id", "ordinal", best.alias("dist")).where(F.col("dist").isNotNull())
-        # PERFORM relaxation.
-        via_perform = (
-            edges.join(dist.withColumnRenamed("ordinal", "src"), ["source_id", "src"])
-            .select("source_id", F.col("dst").alias("ordinal"), (F.col("dist") + 1).alias("dist"))
-        )
-        new = (
-            dist.unionByName(via_chain)
-            .unionByName(via_perform)
-            .groupBy("source_id", "ordinal")
-            .agg(F.min("dist").cast("int").alias("dist"))
-        )
-        new = cut_lineage(new)
-        changed = (
-            new.join(dist.withColumnRenamed("dist", "old"), ["source_id", "ordinal"], "left")
-            .where(F.col("old").isNull() | (F.col("dist") < F.col("old")))
-            .limit(1)
-            .count()
-        )
-        dist = new
-        if changed == 0:
-            return dist
+    first_stop = F.min(F.when(F.col("stops"), F.col("ordinal")))
+    programs = nodes.groupBy("source_id").agg(F.count(F.lit(1)).cast("int").alias("headers"), F.coalesce(first_stop, F.max("ordinal")).alias("chain_end"))
+    graphs = programs.join(_by_program(ranges, ["src", "first", "last"], "ranges"), "source_id", "left")
+    steps = graphs.select("source_id", F.posexplode(_steps("headers", "chain_end", "ranges")).alias("ordinal", "dist"))
+    return steps.where(F.col("dist").isNotNull())
 
 
 def paragraph_reachability(lines: DataFrame) -> DataFrame:
     """Whether each header can run from the entry paragraph, and in how few steps."""
-    lines = annotate(lines)
-    nodes = cut_lineage(_nodes(lines))
-    edges = cut_lineage(_perform_edges(lines, nodes))
-    dist = _shortest_from_entry(nodes, edges)
+    return _reachability(_marks(lines))
+
+
+def _reachability(marks: DataFrame) -> DataFrame:
+    nodes = cut_lineage(_nodes(marks))
+    dist = _shortest_from_entry(nodes, _perform_ranges(marks, nodes))
     out = nodes.join(dist, ["source_id", "ordinal"], "left")
     return out.select(
         "source_id",
@@ -214,10 +211,10 @@ def paragraph_reachability(lines: DataFrame) -> DataFrame:
 def dead_paragraphs(lines: DataFrame) -> DataFrame:
     """Headers that can never run, whether some PERFORM still names them, and their size."""
     lines = annotate(lines)
-    reach = paragraph_reachability(lines).where(~F.col("reachable"))
+    marks = _marks(lines)
+    reach = _reachability(marks).where(~F.col("reachable"))
     cat = paragraph_catalog(lines).select("source_id", "line_no", "end_line")
-    performs = _procedure_lines(lines).select("source_id", "line_no", "stmt")
-    pt = perform_targets(performs)
+    pt = _performs(marks)
     named = pt.select("source_id", F.col("target").alias("name")).unionByName(
         pt.where(F.col("thru").isNotNull()).select("source_id", F.col("thru").alias("name"))
     ).distinct().withColumn("performed", F.lit(True))
@@ -231,74 +228,22 @@ def dead_paragraphs(lines: DataFrame) -> DataFrame:
     )
 
 
-def _reach_labels(edges: DataFrame) -> DataFrame:
-    """``source_id, node, before, after``: the least node that reaches each one, and the least that it reaches.
-
-    Both spread at once, along the edges and against them.  In each pass only
-    nodes whose label became smaller pass it on.
-    """
-    ways = edges.selectExpr("source_id", "inline(array(struct(false as back, src as node, dst as next), struct(true as back, dst as node, src as next)))")
-    ways = cut_lineage(ways)
-    place = ["source_id", "back", "node"]
-    labels = ways.select(*place, F.col("node").alias("label"), F.lit(True).alias("changed")).distinct()
-    while not labels.where("changed").isEmpty():
-        sent = labels.where("changed").join(ways, place).select("source_id", "back", F.col("next").alias("node"), "label", F.lit(None).cast("int").alias("old"))
-        known = labels.select(*place, "label", F.col("label").alias("old"))
-        least = known.unionByName(sent).groupBy(*place).agg(F.min("label").alias("label"), F.max("old").alias("old"))
-        labels = cut_lineage(least.select(*place, "label", (F.col("label") < F.col("old")).alias("changed")))
-    sides = [F.max(F.when(F.col("back") == back, F.col("label"))).alias(name) for name, back in (("before", False), ("after", True))]
-    return labels.groupBy("source_id", "node").agg(*sides)
-
-
 def edges_on_cycles(edges: DataFrame) -> DataFrame:
-    """The edges ``source_id, src, dst`` that lie on a cycle: those inside a strongly connected component.
-
-    Edges from a node that nothing leads to, or to one that leads nowhere, go
-    first, again and again.  All nodes of a cycle are reached from the same nodes
-    and reach the same ones, so an edge between nodes with different labels goes
-    too.  Once all labels agree, the least node of each part left reaches all of
-    the part and is reached from all of it, so the part is one component.
-    """
-    edges = cut_lineage(edges)
-    left = edges.count()
-    while left:
-        before = left
-        led_to = edges.select("source_id", F.col("dst").alias("src")).distinct()
-        leading = edges.select("source_id", F.col("src").alias("dst")).distinct()
-        edges = cut_lineage(edges.join(led_to, ["source_id", "src"], "left_semi").join(leading, ["source_id", "dst"], "left_semi"))
-        left = edges.count()
-        if left == before:
-            labels = cut_lineage(_reach_labels(edges))
-            at_src, at_dst = (labels.withColumnRenamed("node", end) for end in ("src", "dst"))
-            same = edges.join(at_src, ["source_id", "src"]).join(at_dst, ["source_id", "dst", "before", "after"])
-            edges = cut_lineage(same.select("source_id", "src", "dst"))
-            left = edges.count()
-            if left == before:
-                break
-    return edges
+    """The edges ``source_id, src, dst`` that lie on a cycle: those inside a strongly connected component."""
+    return _by_program(edges, ["src", "dst"], "edges").select("source_id", F.inline(_on_cycles("edges")))
 
 
 def perform_cycles(lines: DataFrame) -> DataFrame:
     """Headers that perform themselves directly or through others, with the shortest cycle.
 
     Only PERFORM edges on cycles are searched (no fall-through), breadth first
-    from every header at once.  Each pass extends the pairs first reached in the
-    one before, and a header's search ends when it gets back to itself.
+    from every header.
     """
-    lines = annotate(lines)
-    nodes = cut_lineage(_nodes(lines))
-    e = edges_on_cycles(_perform_edges(lines, nodes))
-    seen = cut_lineage(e.select("source_id", F.col("src").alias("start"), F.col("dst").alias("cur"), F.lit(1).alias("len")))
-    length = 1
-    while not (latest := seen.where(F.col("len") == length)).isEmpty():
-        length += 1
-        closed = latest.where(F.col("start") == F.col("cur")).select("source_id", "start")
-        further = latest.join(closed, ["source_id", "start"], "left_anti").join(e.withColumnRenamed("src", "cur"), ["source_id", "cur"])
-        step = further.select("source_id", "start", F.col("dst").alias("cur"), F.lit(length).alias("len"))
-        seen = cut_lineage(seen.unionByName(step).groupBy("source_id", "start", "cur").agg(F.min("len").alias("len")))
-    cycles = seen.where(F.col("start") == F.col("cur")).select(
-        "source_id", F.col("start").alias("ordinal"), F.col("len").cast("int").alias("cycle_length")
-    )
+    marks = _marks(lines)
+    nodes = cut_lineage(_nodes(marks))
+    ranges = _perform_ranges(marks, nodes)
+    edges = ranges.select("source_id", "src", F.explode(F.sequence("first", "last")).alias("dst")).distinct()
+    cycles = _by_program(edges_on_cycles(edges), ["src", "dst"], "edges").select("source_id", F.inline(_cycles("edges")))
     return cycles.join(nodes.select("source_id", "ordinal", "line_no", "name"), ["source_id", "ordinal"]).select(
         "source_id", "line_no", "name", "cycle_length"
     )

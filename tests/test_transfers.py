@@ -141,3 +141,15 @@ def test_ingest_writes_sources_and_quarantine(spark, tmp_path):
         assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/{run}/sources").select("source_id", "text").collect()] == [("/a", "A")]
         found = spark.read.parquet(f"{tmp_path}/{run}/quarantine").select("source_id", "reason").collect()
         assert {tuple(r) for r in found} == {("/b", "empty"), ("/c", "binary")}
+
+
+def test_deep_performs_take_no_more_jobs_than_shallow_ones(spark):
+    def jobs_of(depth):
+        body = [line for i in range(depth) for line in (f"P{i}.", f"PERFORM P{i + 1}.", "STOP RUN.")]
+        spark.sparkContext.setJobGroup(f"depth {depth}", "")
+        reached = _reached(spark, *body, f"P{depth}.", "EXIT.")
+        spark.sparkContext.setJobGroup("", "")
+        assert reached[(f"P{depth}", 3 * depth + 1)] == depth
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"depth {depth}"))
+
+    assert jobs_of(25) <= jobs_of(2) + 2
