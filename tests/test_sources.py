@@ -98,3 +98,15 @@ def test_decode_cp037_matches_spark(spark):
     text = df.select(decode_text(F.col("content"), F.lit("IBM037")).alias("t")).first().t
     assert text == sample.decode("cp037")
     assert decode(sample)[1] in ("UTF-8", "ISO-8859-1", "IBM037")
+
+
+def test_card_records_are_shuffled_once(spark, data_dir):
+    from cobscope import tables
+    from cobscope.sources.records import member_lines
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = member_lines(tables.records(spark, f"{data_dir}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert "ReusedExchange" in plan
