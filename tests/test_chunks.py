@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 
 import pytest
+from helpers import sources_df
 from pyspark.sql import functions as F
 
 from cobscope import tables
 from cobscope.operators import chunks
-from cobscope.operators.blocks import annotate
+from cobscope.operators.blocks import annotate, store_labelled
 from cobscope.sources import records
 from cobscope.sources.lines import numbered_lines, source_lines
 
@@ -70,3 +71,10 @@ def test_corpus_lines_equal_those_of_assembled_sources(spark, data_dir, sf):
     want = source_lines(tables.corpus(spark, base).select("source_id", "text"))
     got = tables.corpus_lines(spark, base)
     assert got.exceptAll(want).count() == 0 and got.count() == want.count()
+
+
+def test_lines_stored_for_many_reads_are_joined_to_their_labels_once(spark):
+    lines = source_lines(sources_df(spark, [("S", "PROCEDURE DIVISION.\nA.\nEXEC SQL COMMIT\nEND-EXEC.\n")], layout="free"))
+    stored = store_labelled(lines, often=True)
+    assert "Join" not in stored._jdf.queryExecution().executedPlan().toString()
+    assert sorted(stored.collect()) == sorted(annotate(lines).collect())
