@@ -98,9 +98,9 @@ def test_masks_and_vantage_links_miss_nothing(count):
             assert (a ^ b).bit_count() > 4 or find(a) == find(b)
 
 
-def test_repeats_match_brute_force(docs):
+def _check_repeats(docs, texts):
     length, count = 400, defaultdict(int)
-    data = [(t or "").encode() for t in TEXTS]
+    data = [(t or "").encode() for t in texts]
     for b in data:
         for i in range(len(b) - length + 1):
             count[b[i : i + length]] += 1
@@ -112,6 +112,10 @@ def test_repeats_match_brute_force(docs):
         assert bytes(found[i]["kept"]) == np.frombuffer(b, np.uint8)[~gone].tobytes()
 
 
+def test_repeats_match_brute_force(docs):
+    _check_repeats(docs, TEXTS)
+
+
 def test_suffix_levels_stay_few():
     index, seen = suffixes.SuffixIndex(5), defaultdict(list)
     rng = np.random.default_rng(3)
@@ -124,6 +128,42 @@ def test_suffix_levels_stay_few():
     assert set(np.flatnonzero(index.repeated)) == want and len(index.levels) < 8
 
 
+def test_an_index_of_repeats_is_given_up_between_keys(monkeypatch):
+    indexes = []
+
+    class Seen(suffixes.SuffixIndex):
+        def __init__(self, length):
+            super().__init__(length)
+            indexes.append(self)
+
+    monkeypatch.setattr(suffixes, "SuffixIndex", Seen)
+    monkeypatch.setattr(suffixes, "BATCH", 100)
+    rng = np.random.default_rng(3)
+    stretches = [(key, rng.integers(0, 4, 30, np.uint8).tobytes()) for key in range(50) for _ in range(4)]
+    found = [runs for part in suffixes.repeated_starts(iter(stretches), 5) for runs in part]
+    assert len(found) == len(stretches) and max(len(i.repeated) for i in indexes) <= 208
+    for key in range(50):
+        own = [data for k, data in stretches if k == key]
+        strings = [data[i : i + 5] for data in own for i in range(26)]
+        marked = {own[n][i : i + 5] for n in range(4) for a, b in found[4 * key + n].tolist() for i in range(a, b)}
+        assert {s for s in strings if strings.count(s) > 1} <= marked
+
+
+def test_crowded_anchors_are_spread_and_lose_no_repeat(spark, monkeypatch):
+    monkeypatch.setattr(suffixes, "CROWD", 5)
+    rng = random.Random(8)
+
+    def words(n):
+        return "".join(rng.choice("abcdefgh ") for _ in range(n))
+
+    common, longer = words(200), words(330)
+    texts = [words(300) + common + words(300) for _ in range(30)] + [words(90) + longer + common + words(rng.randint(0, 400)) for _ in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    _check_repeats(docs, texts)
+    stretches = spark.createDataFrame([(7, i, bytearray(t[200:872].encode()), True) for i, t in enumerate(texts[:30])], "anchor long, digest long, data binary, crowded boolean")
+    assert suffixes._spread(stretches, 400).groupBy("key").count().agg(F.max("count")).first()[0] == 1
+
+
 def test_encoding_equals_tiktoken_and_decodes_back(docs, codec):
     other = tiktoken.Encoding("test", pat_str=units.PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
     found = _by_id(bpe.decode_ids(bpe.encode_texts(docs, codec), codec))
