@@ -78,3 +78,15 @@ def test_lines_stored_for_many_reads_are_joined_to_their_labels_once(spark):
     stored = store_labelled(lines, often=True)
     assert "Join" not in stored._jdf.queryExecution().executedPlan().toString()
     assert sorted(stored.collect()) == sorted(annotate(lines).collect())
+
+
+def test_a_line_searches_few_changes(spark):
+    text = "\n".join(["PROCEDURE DIVISION."] + ["EXEC SQL A END-EXEC."] * 3000)
+    labels = chunks.chunk_labels(source_lines(sources_df(spark, [("S", text)], layout="free")))
+    assert labels.selectExpr("max(size(exec.starts))", "sum(size(exec.starts))").first() == (128, 3000)
+
+
+def test_names_of_the_corpus_need_no_texts(spark, data_dir):
+    corpus = tables.corpus(spark, f"{data_dir}/odd").select("source_id")
+    names = tables.corpus_names(spark, f"{data_dir}/odd").select("source_id")
+    assert names.exceptAll(corpus).count() == corpus.exceptAll(names).count() == 0
