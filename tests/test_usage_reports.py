@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from datetime import datetime, timezone
 
 import pytest
@@ -170,3 +171,16 @@ def test_lines_changed_between_deliveries(spark):
     found = source_diff_lines(listing).withColumns({c: F.dayofmonth(c) for c in ("modified_at", "previous_modified_at")})
     digest = [hashlib.sha256(text).hexdigest() for _, text in texts]
     assert _rows(found) == {("/p", 3, digest[4], 1, 2, 1, 4), ("/p", 4, digest[5], 3, 0, 0, 4)}
+
+
+def test_lines_of_deliveries_are_split_once_and_counted_apart_from_their_path(spark):
+    listing = spark.createDataFrame([], "path string, modified_at timestamp, length bigint, content binary")
+    plan = source_diff_lines(listing)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode(") == 1
+    assert re.search(r"RepartitionByExpression \[path#\d+, version#\d+, line#\d+\]", plan)
+
+
+def test_deliveries_without_a_time_are_compared_by_content(spark):
+    rows = [("/p", None, 2, bytearray(text)) for text in (b"A\nB", b"A\nC", b"A")]
+    found = source_diff_lines(spark.createDataFrame(rows, "path string, modified_at timestamp, length bigint, content binary"))
+    assert sorted(tuple(r) for r in found.select("lines_added", "lines_removed", "lines_after").collect()) == [(1, 0, 2), (1, 1, 2)]
