@@ -43,3 +43,14 @@ def test_line_numbering_needs_no_extra_shuffle(spark, data_dir):
     corpus = tables.corpus(spark, f"{data_dir}/sf0.001")
     corpus_plan, lines_plan = _plan(corpus), _plan(source_lines(corpus))
     assert lines_plan.count("Exchange") == corpus_plan.count("Exchange")
+
+
+def test_card_records_are_compared_after_the_shuffle_only(spark):
+    from cobscope.plans.incremental import merge_records
+    from cobscope.streaming.ingest import RECORDS_SCHEMA
+
+    records = spark.createDataFrame([], RECORDS_SCHEMA)
+    plan = _plan(merge_records(None, records))
+    # A plan lists its last step first, so nothing is sorted or compared below the shuffle.
+    after, before = plan.split("Exchange")
+    assert "SortAggregate" in after and "Aggregate" not in before and "Sort" not in before
